@@ -15,6 +15,7 @@ _PACKAGES = (
     "storecast.plans.promotions",
     "storecast.plans.features",
     "storecast.plans.baselines",
+    "storecast.plans.forecasts",
 )
 
 
