@@ -132,7 +132,8 @@ def trend_features(frame: DataFrame, fit_days: DataFrame, keys: Sequence[str],
     cp_index = F.transform(
         F.sequence(F.lit(1), F.greatest(s, F.lit(0))),
         lambda j: F.bround(j * (h - 1) / s, 0).cast("int"))
-    t = F.datediff("ds", "_first") / F.datediff("_last", "_first")
+    # A one-day series has no span; it is dropped below, so its t stays null.
+    t = F.try_divide(F.datediff("ds", "_first"), F.datediff("_last", "_first"))
     days = days.withColumn("_t", t).withColumn(
         "_is_cp", F.when(s >= 1, F.array_contains(cp_index, F.col("_i"))).otherwise(F.lit(False)))
     per_key = (days.groupBy(*keys)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.operators import calendar, series as S
+from storecast.operators import sales as S_sales
 from storecast.operators.features import ModelSpec
 from storecast.operators.model import fit_models
 from storecast.operators.scoring import score
@@ -35,26 +36,36 @@ def with_holidays(df: DataFrame, cal: DataFrame) -> DataFrame:
     return named.withColumn("is_holiday", (F.size("holidays") > 0).cast("int"))
 
 
-def store_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Per-store daily series with holiday features, and the calendar they use.
+def store_series_from(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-store daily series with holiday features from typed tickets, and its calendar.
 
     The calendar spans the series' years plus one, so a 90-day horizon past
-    the last day is covered.
+    the last day is covered.  The store-days are checkpointed: the fit and the
+    scoring frame both read them.
     """
-    days = inputs.store_days(spark, data_dir).select("store_key", "ds", "y")
-    days = days.checkpoint(eager=True)
+    days = S_sales.daily_store_sales(sales).select("store_key", "ds", "y").checkpoint(eager=True)
     cal = calendar.holidays_covering(days, "ds", extra_years=1).checkpoint(eager=True)
     return with_holidays(days, cal), cal
 
 
-def overall_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The business-wide daily series under a constant series key."""
-    days = inputs.business_days(spark, data_dir).select(
+def overall_series_from(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The business-wide daily series under a constant series key, and its calendar."""
+    days = S_sales.daily_total_sales(sales).select(
         F.lit("all").alias(OVERALL_KEY), "ds", "y").checkpoint(eager=True)
     cal = calendar.holidays_covering(days, "ds", extra_years=1).checkpoint(eager=True)
     return with_holidays(days, cal), cal
 
 
+def store_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Per-store daily series of the raw extract (see ``store_series_from``)."""
+    return store_series_from(inputs.sales_rows(spark, data_dir))
+
+
+def overall_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The business-wide daily series of the raw extract."""
+    return overall_series_from(inputs.sales_rows(spark, data_dir))
+
+
 def fit_and_write(spark: SparkSession, fit_rows: DataFrame, keys: Sequence[str],
                   spec: ModelSpec, model_path: str | None = None) -> DataFrame:
     """Fit the models, write the model table and return it as read back."""
