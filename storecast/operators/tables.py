@@ -6,8 +6,10 @@ table, so the table itself is never shuffled, and only new rows are appended.
 Spark's commit protocol makes each append all-or-nothing, so a batch that
 failed halfway is simply merged again.
 
-Dimension tables are small and rewritten whole: each merge writes a new
-numbered snapshot folder, and readers take the newest complete one.
+Derived tables (dimensions, models, forecasts, metrics) are written whole as
+numbered snapshot folders; readers take the newest committed one.  A write
+never replaces an existing folder, so reruns keep history and nothing a
+caller owns is deleted.
 """
 
 from __future__ import annotations
@@ -53,18 +55,22 @@ def _has_files(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and len(fs.listStatus(jpath)) > 0
 
 
-def snapshot_versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed snapshot numbers under ``root``, ascending."""
+def _version_folders(spark: SparkSession, root: str) -> dict[int, bool]:
+    """Snapshot numbers under ``root`` mapped to whether the snapshot is committed."""
     fs, jpath = _fs(spark, root)
     if not fs.exists(jpath):
-        return []
-    out = []
+        return {}
+    out = {}
     for st in fs.listStatus(jpath):
         name = st.getPath().getName()
         if name.startswith("v") and name[1:].isdigit():
-            if table_exists(spark, f"{root.rstrip('/')}/{name}"):
-                out.append(int(name[1:]))
-    return sorted(out)
+            out[int(name[1:])] = table_exists(spark, f"{root.rstrip('/')}/{name}")
+    return out
+
+
+def snapshot_versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed snapshot numbers under ``root``, ascending."""
+    return sorted(v for v, done in _version_folders(spark, root).items() if done)
 
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
@@ -76,9 +82,18 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def write_snapshot(spark: SparkSession, df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next snapshot under ``root`` and return its folder."""
-    versions = snapshot_versions(spark, root)
-    nxt = (versions[-1] + 1) if versions else 1
+    """Write ``df`` as a new snapshot under ``root`` and return its folder.
+
+    The new number is past every existing folder, committed or not, so no
+    earlier snapshot (or leftover of a failed write) is ever replaced.
+    """
+    existing = _version_folders(spark, root)
+    nxt = max(existing, default=0) + 1
     path = f"{root.rstrip('/')}/v{nxt:08d}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def write_and_read_snapshot(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as a new snapshot and return it as read back (a lineage cut)."""
+    return spark.read.parquet(write_snapshot(spark, df, root))

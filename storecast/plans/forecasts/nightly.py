@@ -9,8 +9,10 @@ Steps, each writing a table under ``out_dir``:
 4. fit the business-wide series, forecast, write its models, forecast and
    in-sample metrics.
 
-Later steps read the tables written by earlier ones, so a failed run resumes
-from written data; rerunning over the same feed adds no ticket twice.
+Later steps read the tables written by earlier ones.  The sales table and the
+quarantine grow by merging on ``line_id``, so rerunning over the same feed adds
+no ticket twice; every other table is written as a new numbered snapshot, so
+a rerun keeps the earlier results.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from storecast.operators.scoring import score
 from storecast.plans.forecasts import pipeline as PL
 from storecast.plans.forecasts.stores import KEYS as STORE_KEYS, SPEC
 from storecast.plans.ingest.jobs import load_sales_batch, merge_store_records
-from storecast.operators.tables import read_snapshot, write_snapshot
+from storecast.operators.tables import read_snapshot, write_and_read_snapshot, write_snapshot
 from storecast.session import scratch_path
 from storecast.sources import read_pos_sales, read_promo_periods, read_store_master
 
@@ -48,7 +50,7 @@ def refresh(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     series, cal = PL.store_series_from(sales)
     models = PL.fit_and_write(spark, series, STORE_KEYS, SPEC, paths["store_models"])
     fc = SA.label_stores(PL.forecast(series, models, cal, STORE_KEYS, SPEC), stores)
-    fc.write.mode("overwrite").parquet(paths["store_forecast"])
+    write_snapshot(spark, fc, paths["store_forecast"])
 
     split = PL.training_rows(series, STORE_KEYS).checkpoint(eager=True)
     hold = PL.fit_and_write(spark, split.where(F.col("is_train")), STORE_KEYS, SPEC,
@@ -56,16 +58,14 @@ def refresh(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     test = split.where(~F.col("is_train")).select("store_key", "ds", "y", "holidays", "is_holiday")
     metrics = error_metrics(score(hold, test, STORE_KEYS, SPEC), STORE_KEYS, zeros="skip")
     totals = SA.store_totals(sales).select("store_key", "total_sales")
-    (SA.label_stores(metrics.join(totals, "store_key", "left"), stores)
-     .write.mode("overwrite").parquet(paths["store_metrics"]))
+    write_snapshot(spark, SA.label_stores(metrics.join(totals, "store_key", "left"), stores),
+                   paths["store_metrics"])
 
     o_series, o_cal = PL.overall_series_from(sales)
     o_models = PL.fit_and_write(spark, o_series, OVERALL_KEYS, SPEC, paths["overall_models"])
     o_fc = PL.forecast(o_series, o_models, o_cal, OVERALL_KEYS, SPEC)
-    o_fc.write.mode("overwrite").parquet(paths["overall_forecast"])
-    o_in = spark.read.parquet(paths["overall_forecast"]).where(~F.col("is_future"))
-    error_metrics(o_in, OVERALL_KEYS, zeros="inf").write.mode("overwrite").parquet(
-        paths["overall_metrics"])
+    o_in = write_and_read_snapshot(spark, o_fc, paths["overall_forecast"]).where(~F.col("is_future"))
+    write_snapshot(spark, error_metrics(o_in, OVERALL_KEYS, zeros="inf"), paths["overall_metrics"])
     return paths
 
 
@@ -76,8 +76,8 @@ def nightly_forecast_refresh(spark: SparkSession, data_dir: str,
     paths = refresh(spark, data_dir, out_dir)
     rows = []
     for name, path in paths.items():
-        snapshot = name in ("stores", "promotions")
-        df = read_snapshot(spark, path) if snapshot else spark.read.parquet(path)
+        appended = name in ("sales", "quarantine")
+        df = spark.read.parquet(path) if appended else read_snapshot(spark, path)
         rows.append((name, path, df.count()))
     schema = T.StructType([T.StructField("table", T.StringType()),
                            T.StructField("path", T.StringType()),

@@ -18,6 +18,7 @@ from storecast.operators.metrics import error_metrics
 from storecast.operators.scoring import COMPONENTS, score
 from storecast.plans.forecasts import pipeline as PL
 from storecast.plans.forecasts.stores import forecast_layers
+from storecast.operators.tables import write_and_read_snapshot
 from storecast.session import scratch_path
 
 KEYS = [PL.OVERALL_KEY]
@@ -30,8 +31,7 @@ def _overall_rows(spark: SparkSession, data_dir: str, components: bool = False,
     series, cal = PL.overall_series(spark, data_dir)
     models = PL.fit_and_write(spark, series, KEYS, SPEC, f"{out_dir}/models")
     fc = PL.forecast(series, models, cal, KEYS, SPEC, components=components)
-    fc.write.mode("overwrite").parquet(f"{out_dir}/forecast")
-    return spark.read.parquet(f"{out_dir}/forecast")
+    return write_and_read_snapshot(spark, fc, f"{out_dir}/forecast")
 
 
 def overall_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ from storecast.operators.features import ModelSpec
 from storecast.operators.model import fit_models
 from storecast.operators.scoring import score
 from storecast.plans import inputs
+from storecast.operators.tables import write_and_read_snapshot
 from storecast.session import scratch_path
 
 OVERALL_KEY = "series"
@@ -67,11 +68,10 @@ def overall_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def fit_and_write(spark: SparkSession, fit_rows: DataFrame, keys: Sequence[str],
-                  spec: ModelSpec, model_path: str | None = None) -> DataFrame:
-    """Fit the models, write the model table and return it as read back."""
-    path = model_path or scratch_path(spark, "models")
-    fit_models(fit_rows, keys, spec).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+                  spec: ModelSpec, model_root: str | None = None) -> DataFrame:
+    """Fit the models, write the model table as a new snapshot and return it as read back."""
+    root = model_root or scratch_path(spark, "models")
+    return write_and_read_snapshot(spark, fit_models(fit_rows, keys, spec), root)
 
 
 def horizon_frame(models: DataFrame, keys: Sequence[str], periods: int = HORIZON_DAYS,

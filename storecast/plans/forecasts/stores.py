@@ -10,36 +10,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storecast.functions.dates import parse_business_date
 from storecast.functions.errors import abs_pct_error
 from storecast.operators import sales as SA
 from storecast.operators.features import ModelSpec
 from storecast.operators.metrics import error_metrics, pair_from_end
 from storecast.operators.scoring import COMPONENTS, score
+from storecast.operators.tables import read_snapshot, write_and_read_snapshot
 from storecast.plans import inputs
 from storecast.plans.forecasts import pipeline as PL
 from storecast.session import scratch_path
+from storecast.sources import read_pos_sales
 
 KEYS = ["store_key"]
 SPEC = ModelSpec()
 AS_CODED_SPEC = ModelSpec(holidays=False)
 
 
-def fit_store_models(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def fit_store_models(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
     """One model per store, fitted on all its days; the written model table."""
     series, _cal = PL.store_series(spark, data_dir)
-    return PL.fit_and_write(spark, series, KEYS, SPEC, model_path)
+    return PL.fit_and_write(spark, series, KEYS, SPEC, model_root)
 
 
-def score_fixed_models(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def score_fixed_models(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
     """Forecast each store's dates from a stored model table without refitting.
 
-    When ``model_path`` names an existing model table it is scored as is;
+    When ``model_root`` holds a model snapshot, its newest is scored as is;
     otherwise the models are fitted and written first.
     """
     series, cal = PL.store_series(spark, data_dir)
-    if model_path:
-        models = spark.read.parquet(model_path)
-    else:
+    models = read_snapshot(spark, model_root) if model_root else None
+    if models is None:
         models = PL.fit_and_write(spark, series, KEYS, SPEC)
     out = PL.forecast(series, models, cal, KEYS, SPEC)
     return out.select("store_key", "ds", "is_future", "yhat", "yhat_lower", "yhat_upper")
@@ -51,8 +53,7 @@ def _store_forecast_rows(spark: SparkSession, data_dir: str, components: bool =
     series, cal = PL.store_series(spark, data_dir)
     models = PL.fit_and_write(spark, series, KEYS, SPEC, f"{out_dir}/models")
     fc = PL.forecast(series, models, cal, KEYS, SPEC, components=components)
-    fc.write.mode("overwrite").parquet(f"{out_dir}/forecast")
-    return spark.read.parquet(f"{out_dir}/forecast")
+    return write_and_read_snapshot(spark, fc, f"{out_dir}/forecast")
 
 
 def store_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,8 +104,13 @@ def store_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_forecast_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each store can be fitted, and why not."""
-    rows = inputs.sales_rows(spark, data_dir).where(F.col("store_key").isNotNull())
+    """Whether each store can be fitted, and why not.
+
+    Distinct dated days do not change when a ticket is re-sent, so the raw
+    feed is aggregated directly (partial aggregation, no de-duplication shuffle).
+    """
+    raw = read_pos_sales(spark, data_dir).where(F.col("store_key").isNotNull())
+    rows = raw.select("store_key", parse_business_date("business_date").alias("business_date"))
     per_store = rows.groupBy("store_key").agg(
         F.count_distinct("business_date").alias("n_days"))
     n_train = F.floor(F.col("n_days") * F.lit(0.8))

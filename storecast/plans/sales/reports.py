@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storecast.functions.dates import parse_business_date
 from storecast.functions.text import format_usd
 from storecast.operators import calendar, sales, series
 from storecast.plans import inputs
 from storecast.sources import read_pos_sales
-from storecast.functions.dates import parse_business_date
 
 DEFAULT_STORE_KEY = 1007
 RECENT_DAYS = 28
@@ -36,10 +36,12 @@ def overall_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores found in sales, in order of first appearance, with display labels.
 
-    ``position`` ranks the store list (one row per store) by first ticket; the
-    list is dimension-sized, so the ranking window is cheap.
+    A re-sent ticket repeats its store and ``line_id``, so the smallest
+    ``line_id`` per store is taken over the raw feed: a partial aggregation
+    with no de-duplication shuffle.  ``position`` ranks the store list (one
+    row per store) by first ticket; the list is dimension-sized.
     """
-    first = sales.distinct_stores(inputs.sales_rows(spark, data_dir))
+    first = sales.distinct_stores(read_pos_sales(spark, data_dir))
     labelled = sales.label_stores(first, inputs.store_master(spark, data_dir))
     pos = F.row_number().over(Window.orderBy("first_line_id", "store_key"))
     return labelled.select("store_key", "store_label", "first_line_id", pos.alias("position"))
