@@ -44,8 +44,13 @@ def accepted_sales(raw: DataFrame) -> DataFrame:
 
 
 def rejected_sales(raw: DataFrame) -> DataFrame:
-    """The quarantine: distinct tickets whose date text is not a valid date."""
-    return (distinct_tickets(raw).where(is_invalid_date_text("business_date"))
+    """The quarantine: distinct tickets whose date text is not a valid date.
+
+    Copies are identical, so the filter runs before the de-duplication and
+    only the rejected rows are shuffled.
+    """
+    bad = raw.where(is_invalid_date_text("business_date"))
+    return (distinct_tickets(bad)
             .select("line_id", "business_date", "store_key", "net_sales_usd", "loaded_at"))
 
 

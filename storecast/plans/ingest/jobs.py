@@ -12,7 +12,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,17 +27,15 @@ SALES_COLUMNS = ("line_id", "business_date", "store_key", "net_sales_usd", "load
 
 def load_sales_batch(spark: SparkSession, raw_batch: DataFrame, table_path: str,
                      quarantine_path: str) -> None:
-    """Merge one batch of raw tickets into the typed sales table and the quarantine."""
-    typed = S.typed_sales(raw_batch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted = typed.where(~F.col("date_invalid")).select(*SALES_COLUMNS)
-        rejected = typed.where(F.col("date_invalid")).select(
-            "line_id", F.col("date_text").alias("business_date"), "store_key",
-            "net_sales_usd", "loaded_at")
-        merge_new_ids(spark, accepted, table_path, "line_id")
-        merge_new_ids(spark, rejected, quarantine_path, "line_id")
-    finally:
-        typed.unpersist()
+    """Merge one batch of raw tickets into the typed sales table and the quarantine.
+
+    The two sides are separate plans over the batch, each pruned to what it
+    writes: the accepted side de-duplicates without the date text (a hash
+    aggregate), the quarantine filters to malformed dates before it
+    de-duplicates.  Nothing of the batch is cached.
+    """
+    merge_new_ids(spark, S.accepted_sales(raw_batch), table_path, "line_id")
+    merge_new_ids(spark, S.rejected_sales(raw_batch), quarantine_path, "line_id")
 
 
 def merge_store_records(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:

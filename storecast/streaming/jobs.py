@@ -30,7 +30,7 @@ from storecast.functions.dates import is_invalid_date_text, parse_business_date
 from storecast.operators import promotions as P
 from storecast.operators.sales import MONEY_TOTAL, zero_if_null_sum
 from storecast.operators.tables import merge_new_ids
-from storecast.session import checkpoint_root
+from storecast.session import checkpoint_root, sized_broadcast
 from storecast.sources.tables import POS_SALES_SCHEMA
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -135,7 +135,7 @@ def start_promotion_sales(spark: SparkSession, landing: str, promotions: DataFra
     rows = _distinct_tickets(spark, landing, max_files_per_trigger).where(
         F.col("store_key").isNotNull() & F.col("ds").isNotNull())
     days = P.promotion_days(promotions).withColumnRenamed("ds", "_promo_day")
-    matched = rows.join(F.broadcast(days), F.col("ds") == F.col("_promo_day"))
+    matched = rows.join(sized_broadcast(days), F.col("ds") == F.col("_promo_day"))
     agg = matched.groupBy("promo_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         zero_if_null_sum("net_sales_usd").cast(MONEY_TOTAL).alias("total_sales"))
@@ -148,13 +148,14 @@ def start_sales_ingest(spark: SparkSession, landing: str, table_path: str,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each micro-batch's new tickets to the typed table or the quarantine."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        one = batch.dropDuplicates(["line_id"])
-        accepted = one.where(~F.col("date_invalid")).select(
+        # Copies are identical rows, so each side is filtered first and then
+        # de-duplicated on its own columns only.
+        accepted = batch.where(~F.col("date_invalid")).select(
             "line_id", F.col("ds").alias("business_date"), "store_key", "net_sales_usd",
-            "loaded_at")
-        rejected = one.where(F.col("date_invalid")).select(
+            "loaded_at").dropDuplicates(["line_id"])
+        rejected = batch.where(F.col("date_invalid")).select(
             "line_id", F.col("date_text").alias("business_date"), "store_key",
-            "net_sales_usd", "loaded_at")
+            "net_sales_usd", "loaded_at").dropDuplicates(["line_id"])
         merge_new_ids(spark, accepted, table_path, "line_id")
         merge_new_ids(spark, rejected, quarantine_path, "line_id")
 
