@@ -29,6 +29,22 @@ def weekday_mean_pairs(days: DataFrame) -> DataFrame:
     return test.join(means, ["store_key", "_wd"]).drop("_wd")
 
 
+def store_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average daily sales per store and weekday over its training days.
+
+    This is the weekly level the baseline predicts and the weekly seasonality
+    of a fitted model should reproduce.  ``weekday`` is ISO (1 is Monday).
+    """
+    split = S.split_train_test(inputs.store_days(spark, data_dir).select("store_key", "ds", "y"),
+                               KEYS)
+    iso_weekday = (F.pmod(F.unix_date("ds") + F.lit(3), F.lit(7)) + F.lit(1)).cast("int")
+    train = split.where(F.col("is_train")).select(
+        "store_key", iso_weekday.alias("weekday"), F.date_format("ds", "EEEE").alias("weekday_name"),
+        "y")
+    return (train.groupBy("store_key", "weekday", "weekday_name")
+            .agg(F.count(F.lit(1)).alias("n_days"), F.avg("y").alias("mean_y")))
+
+
 def weekday_mean_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in predictions with a 20% band on each store's held-out days."""
     pairs = weekday_mean_pairs(inputs.store_days(spark, data_dir))

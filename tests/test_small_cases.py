@@ -87,3 +87,9 @@ def test_platform_view_and_active_pairs(spark, case_dir):
 
 def test_unlisted_store(spark, case_dir):
     assert rows(sales.unlisted_sales_stores(spark, case_dir)) == [(2, 1, Decimal("-3.0000"))]
+
+
+def test_weekday_profile_uses_training_days_and_iso_weekdays(spark, case_dir):
+    from storecast.plans.baselines import reports as baselines
+    # Store 7 has two days, so only 2023-03-01 (a Wednesday) is training; store 2 has none.
+    assert rows(baselines.store_weekday_profile(spark, case_dir)) == [(7, 3, "Wednesday", 1, 15.0)]
