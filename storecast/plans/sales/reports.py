@@ -15,6 +15,7 @@ from storecast.functions.dates import parse_business_date
 from storecast.functions.text import format_usd
 from storecast.operators import calendar, sales, series
 from storecast.plans import inputs
+from storecast.session import shuffle_partitions, sized_broadcast
 from storecast.sources import read_pos_sales
 
 DEFAULT_STORE_KEY = 1007
@@ -121,24 +122,34 @@ def first_n_store_days(spark: SparkSession, data_dir: str, n: int = RECENT_DAYS)
 def store_sales_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's tickets in date order (undated last, then by ``line_id``).
 
-    The position is built in two levels so that a very large store is never
-    ranked inside one task: per-day ticket counts give each day's offset
-    (a window over one store's days), and tickets are ranked within their day.
+    The position comes from one global sort, so no store or day is ever
+    ranked inside one task: tickets are range-partitioned on the sort key
+    (a hot store or day is split over many partitions), each partition's
+    start is the sum of the sizes before it, and a ticket's position is its
+    global index minus that of its store's first ticket.  The sorted frame is
+    checkpointed, so the range boundaries and indices stay fixed if an
+    executor is lost.
     """
     rows = inputs.sales_rows(spark, data_dir).where(F.col("store_key").isNotNull())
-    day_key = F.coalesce(F.col("business_date"), F.lit("9999-12-31").cast("date"))
-    keyed = rows.withColumn("_day", day_key).withColumn(
-        "_undated", F.col("business_date").isNull())
-    counts = keyed.groupBy("store_key", "_undated", "_day").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("store_key").orderBy("_undated", "_day").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    within = F.row_number().over(Window.partitionBy("store_key", "_undated", "_day").orderBy("line_id"))
-    ranked = keyed.withColumn("_within", within)
-    out = ranked.join(offsets.select("store_key", "_undated", "_day", "_offset"),
-                      ["store_key", "_undated", "_day"])
+    order = ["store_key", "_undated", "business_date", "line_id"]
+    keyed = rows.select("store_key", "line_id", "business_date", "net_sales_usd",
+                        F.col("business_date").isNull().alias("_undated"))
+    ranged = (keyed.repartitionByRange(shuffle_partitions(spark), *order)
+              .sortWithinPartitions(*order))
+    indexed = ranged.select("*", F.spark_partition_id().alias("_pid"),
+                            F.monotonically_increasing_id().alias("_mid")).checkpoint(eager=True)
+    # monotonically_increasing_id holds the partition id above bit 33 and
+    # the row number within the partition below it.
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    sizes = indexed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    ranked = indexed.join(sized_broadcast(starts), "_pid").withColumn(
+        "_g", F.col("_start") + local)
+    first = ranked.groupBy("store_key").agg(F.min("_g").alias("_first"))
+    out = ranked.join(sized_broadcast(first), "store_key")
     return out.select("store_key", "line_id", "business_date", "net_sales_usd",
-                      (F.col("_offset") + F.col("_within")).cast("long").alias("position"))
+                      (F.col("_g") - F.col("_first") + F.lit(1)).cast("long").alias("position"))
 
 
 def top_stores_by_sales(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
