@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep sales tables and aggregates current."""
 
 from storecast.streaming.jobs import (
+    compact_changes,
     read_current,
     read_sales_stream,
     start_daily_store_sales,
@@ -11,6 +12,7 @@ from storecast.streaming.jobs import (
 )
 
 __all__ = [
+    "compact_changes",
     "read_current",
     "read_sales_stream",
     "start_daily_store_sales",

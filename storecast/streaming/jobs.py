@@ -12,10 +12,15 @@ restartable from its checkpoint folder, which must be on shared storage.
   (re-sends can come at any time, so no watermark can bound it; the RocksDB
   state store keeps it on disk), aggregate without a watermark so that late
   tickets still update their day, and emit changed keys in update mode.
-  Each micro-batch appends its changed rows to a log table with the batch
-  id; the current result is the latest row per key (``read_current``).
-  Replaying a batch appends the same values again, so the result is exact
-  after any restart.
+  Each micro-batch appends its changed rows to a log table partitioned by
+  the batch id; the current result is the latest row per key
+  (``read_current``).  Replaying a batch appends the same values again, so
+  the result is exact after any restart.
+* ``compact_changes`` folds the log into a snapshot of the current result.
+  Readers given the snapshot folder start from the newest snapshot and read
+  only the log partitions of later batches, so a read no longer grows with
+  the whole history of the log.  The older log partitions are then no longer
+  needed by readers; the job never deletes them itself.
 """
 
 from __future__ import annotations
@@ -29,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from storecast.functions.dates import is_invalid_date_text, parse_business_date
 from storecast.operators import promotions as P
 from storecast.operators.sales import MONEY_TOTAL, zero_if_null_sum
-from storecast.operators.tables import merge_new_ids
+from storecast.operators.tables import merge_new_ids, read_snapshot, write_snapshot
 from storecast.session import checkpoint_root, sized_broadcast
 from storecast.sources.tables import POS_SALES_SCHEMA
 
@@ -64,16 +69,46 @@ def _default_checkpoint(spark: SparkSession, name: str) -> str:
 
 def _append_changes(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_COL, F.lit(batch_id)).write.mode("append").parquet(path)
+        (batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+         .write.mode("append").partitionBy(BATCH_COL).parquet(path))
     return write
 
 
-def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current result of an aggregate job: the latest logged row per key."""
+def _latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in (*keys, BATCH_COL)]
+    latest = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), BATCH_COL).alias("_v"), F.max(BATCH_COL).alias(BATCH_COL))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], BATCH_COL)
+
+
+def _current_with_batch(spark: SparkSession, path: str, keys: Sequence[str],
+                        compacted_root: str | None) -> DataFrame:
     log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in (*keys, BATCH_COL)]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COL).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    snap = read_snapshot(spark, compacted_root) if compacted_root else None
+    if snap is None:
+        return _latest_per_key(log, keys)
+    upto = snap.agg(F.max(BATCH_COL)).first()[0]
+    if upto is not None:
+        # A literal bound on the partition column, so older batches are pruned.
+        log = log.where(F.col(BATCH_COL) > F.lit(upto))
+    return _latest_per_key(snap.unionByName(log), keys)
+
+
+def read_current(spark: SparkSession, path: str, keys: Sequence[str],
+                 compacted_root: str | None = None) -> DataFrame:
+    """The current result of an aggregate job: the latest logged row per key.
+
+    With ``compacted_root``, the newest snapshot written by ``compact_changes``
+    stands in for every batch it covers.
+    """
+    return _current_with_batch(spark, path, keys, compacted_root).drop(BATCH_COL)
+
+
+def compact_changes(spark: SparkSession, path: str, keys: Sequence[str],
+                    compacted_root: str) -> str:
+    """Write the current result, with the batch each row came from, as a new snapshot."""
+    return write_snapshot(spark, _current_with_batch(spark, path, keys, compacted_root),
+                          compacted_root)
 
 
 def _start_aggregate(spark: SparkSession, agg: DataFrame, name: str, out_path: str,

@@ -40,3 +40,20 @@ def test_ingest_stream_quarantines_and_merges_once(spark, tmp_path):
     jobs.start_sales_ingest(spark, landing, table, quarantine, ckpt).awaitTermination()
     assert sorted(r.line_id for r in spark.read.parquet(table).collect()) == [1, 3]
     assert [r.business_date for r in spark.read.parquet(quarantine).collect()] == ["TBD"]
+
+
+def test_compacted_log_gives_the_same_current_result(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    compacted = str(tmp_path / "compacted")
+    land(landing, "b1.parquet", [sale(1, "2023-03-01", 7, 10), sale(2, "2023-03-02", 8, 4)])
+    jobs.start_daily_store_sales(spark, landing, out, ckpt).awaitTermination()
+    jobs.compact_changes(spark, out, ["store_key", "ds"], compacted)
+    land(landing, "b2.parquet", [sale(1, "2023-03-01", 7, 10), sale(3, "2023-03-01", 7, 5, LATE)])
+    jobs.start_daily_store_sales(spark, landing, out, ckpt).awaitTermination()
+    keys = ["store_key", "ds"]
+    plain = sorted(tuple(r) for r in jobs.read_current(spark, out, keys).collect())
+    folded = sorted(tuple(r) for r in jobs.read_current(spark, out, keys, compacted).collect())
+    assert plain == folded == [(7, dt.date(2023, 3, 1), 15.0, 2), (8, dt.date(2023, 3, 2), 4.0, 1)]
+    jobs.compact_changes(spark, out, keys, compacted)
+    again = sorted(tuple(r) for r in jobs.read_current(spark, out, keys, compacted).collect())
+    assert again == plain
