@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storecast.session import sized_broadcast
 from storecast.sources.tables import POS_SALES_SCHEMA, PROMO_PERIODS_SCHEMA
 
 # Header names of the original files, mapped to the library's column names.
@@ -56,7 +57,7 @@ def _with_file_order(df: DataFrame, first: int = 1) -> DataFrame:
     splits = tagged.groupBy("_fp", "_fb").agg(F.min("_mid").alias("_first_mid"))
     ranked = splits.withColumn(
         "_split_rank", F.row_number().over(Window.orderBy("_fp", "_fb")) - 1)
-    out = tagged.join(F.broadcast(ranked), ["_fp", "_fb"])
+    out = tagged.join(sized_broadcast(ranked), ["_fp", "_fb"])
     order = (F.col("_split_rank").cast("long") * F.lit(1 << _ROW_BITS)
              + (F.col("_mid") - F.col("_first_mid")) + F.lit(first))
     return out.withColumn("_file_order", order).drop("_fb", "_mid", "_first_mid", "_split_rank")
@@ -73,8 +74,10 @@ def _rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     """Sales CSV as raw ticket rows shaped like ``pos_sales``.
 
-    ``line_id`` is the row's position in file order (from 1) and ``loaded_at``
-    the file's modification time; the date stays text, to be parsed strictly.
+    ``line_id`` ascends in file order from 1; it is the row's position for a
+    file read as one split, and stays unique and ordered across splits.
+    ``loaded_at`` is the file's modification time; the date stays text, to be
+    parsed strictly.
     """
     df = _with_file_order(_rename(_read_text_csv(spark, path), SALES_CSV_COLUMNS))
     types = {f.name: f.dataType for f in POS_SALES_SCHEMA.fields}
