@@ -3,7 +3,8 @@
 Fixed-date holidays falling on a Saturday add the Friday before, on a Sunday
 the Monday after, named ``<name> (observed)``.  Floating holidays are the n-th
 or last weekday of their month.  The calendar is a tiny table (at most 16 rows
-per year), so it is always safe to broadcast.
+per year), so it is always safe to broadcast: business dates parse only with
+four-digit years, which bounds it at 16 x 10,000 rows however wild the data.
 """
 
 from __future__ import annotations
