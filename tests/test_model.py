@@ -131,3 +131,41 @@ def test_lasso_solution_meets_optimality_conditions():
         nz = np.abs(x) > 1e-10
         assert np.allclose(grad[nz], -lam * np.sign(x[nz]), atol=1e-6)
         assert np.all(np.abs(grad[~nz]) <= lam + 1e-6)
+
+
+def test_stored_models_rescore_to_the_same_forecast(spark, fitted, tmp_path):
+    from storecast.operators.tables import read_snapshot, write_snapshot
+    series, models, fc = fitted
+    root = str(tmp_path / "models")
+    write_snapshot(spark, models, root)
+    cal = calendar.holidays_covering(series, "ds", extra_years=1)
+    again = PL.forecast(series, read_snapshot(spark, root), cal, ["store_key"], SPEC)
+    a = {(r.store_key, r.ds): (r.yhat, r.yhat_lower, r.yhat_upper) for r in again.collect()}
+    b = {(r.store_key, r.ds): (r.yhat, r.yhat_lower, r.yhat_upper) for r in fc.collect()}
+    assert a.keys() == b.keys()
+    assert all(np.allclose(a[k], b[k], rtol=1e-12, atol=1e-9) for k in a)
+
+
+def test_native_scoring_matches_a_numpy_evaluation(fitted):
+    _series, models, fc = fitted
+    m = models.where("store_key = 3").first()
+    rows = fc.where("store_key = 3").select("ds", "yhat", "holidays", "extra_regressors").collect()
+    first, last = m.first_ds.toordinal(), m.last_ds.toordinal()
+    epoch = dt.date(1970, 1, 1).toordinal()
+    beta = np.array(m.beta)
+    checked = 0
+    for r in rows:
+        if r.holidays != 0.0 or r.extra_regressors != 0.0:
+            continue  # holiday dates add indicator terms; the plain dates suffice here
+        t = (r.ds.toordinal() - first) / (last - first)
+        trend = m.k * t + m.m + sum(d * max(t - s, 0.0) for d, s in zip(m.delta, m.changepoints))
+        d = r.ds.toordinal() - epoch
+        x = []
+        for period, order in ((SPEC.yearly_period, SPEC.yearly_order),
+                              (SPEC.weekly_period, SPEC.weekly_order)):
+            for i in range(1, order + 1):
+                x += [math.sin(2 * math.pi * i * d / period), math.cos(2 * math.pi * i * d / period)]
+        seasonal = float(np.dot(beta[:len(x)], x))
+        assert math.isclose(r.yhat, m.y_scale * (trend + seasonal), rel_tol=1e-9, abs_tol=1e-6)
+        checked += 1
+    assert checked > 300
