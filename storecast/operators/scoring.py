@@ -95,3 +95,19 @@ def score(models: DataFrame, frame: DataFrame, keys: Sequence[str],
     else:
         drop += [f"_{n}" for n in COMPONENTS]
     return scored.drop(*drop)
+
+
+def holiday_effects(models: DataFrame, keys: Sequence[str],
+                    spec: ModelSpec = ModelSpec()) -> DataFrame:
+    """``(*keys, holiday, effect)``: each holiday name's fitted effect in sales units.
+
+    The holiday component of a date is the sum of the effects of the names
+    falling on it.  Only usable models are listed.
+    """
+    start, length = spec.blocks()["holidays"]
+    names = F.array(*[F.lit(n) for n in spec.holiday_names])
+    usable = models.where(F.col("status") == "ok")
+    coefs = usable.select(*keys, "y_scale",
+                          F.posexplode(F.slice("beta", start + 1, length)).alias("_i", "_coef"))
+    return coefs.select(*keys, F.element_at(names, F.col("_i") + 1).alias("holiday"),
+                        (F.col("_coef") * F.col("y_scale")).alias("effect"))

@@ -15,7 +15,7 @@ from storecast.functions.errors import abs_pct_error
 from storecast.operators import sales as SA
 from storecast.operators.features import ModelSpec
 from storecast.operators.metrics import error_metrics, pair_from_end
-from storecast.operators.scoring import COMPONENTS, score
+from storecast.operators.scoring import COMPONENTS, holiday_effects, score
 from storecast.operators.tables import read_snapshot, write_and_read_snapshot
 from storecast.plans import inputs
 from storecast.plans.forecasts import pipeline as PL
@@ -33,6 +33,12 @@ def fit_store_models(spark: SparkSession, data_dir: str, model_root: str | None
     return PL.fit_and_write(spark, series, KEYS, SPEC, model_root)
 
 
+def store_holiday_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and US holiday name, the fitted effect on daily sales."""
+    models = fit_store_models(spark, data_dir)
+    return holiday_effects(models, KEYS, SPEC).select("store_key", "holiday", "effect")
+
+
 def score_fixed_models(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
     """Forecast each store's dates from a stored model table without refitting.
 

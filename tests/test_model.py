@@ -169,3 +169,20 @@ def test_native_scoring_matches_a_numpy_evaluation(fitted):
         assert math.isclose(r.yhat, m.y_scale * (trend + seasonal), rel_tol=1e-9, abs_tol=1e-6)
         checked += 1
     assert checked > 300
+
+
+def test_holiday_component_is_the_sum_of_named_effects(spark, fitted):
+    from storecast.operators.scoring import holiday_effects
+    series, models, fc = fitted
+    effects = {(r.store_key, r.holiday): r.effect
+               for r in holiday_effects(models, ["store_key"], SPEC).collect()}
+    assert len(effects) == 3 * len(SPEC.holiday_names)
+    cal = calendar.holidays_covering(series, "ds", extra_years=1)
+    named = calendar.add_holiday_names(fc.select("store_key", "ds", F.col("holidays").alias("h")),
+                                       cal)
+    hits = 0
+    for r in named.where(F.size("holidays") > 0).collect():
+        assert math.isclose(r.h, sum(effects[(r.store_key, n)] for n in r.holidays),
+                            rel_tol=1e-9, abs_tol=1e-6)
+        hits += 1
+    assert hits > 20
