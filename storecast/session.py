@@ -42,11 +42,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs cut lineage and keep streaming progress there, so it must be a folder
     every executor can reach (HDFS, object storage).  It is read from the
-    session; a job never invents one.
+    session (or the folder given to ``SparkContext.setCheckpointDir``); a job
+    never invents one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")

@@ -26,8 +26,8 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.driver.memory", "8g"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="storecast-ckpt-"))
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="storecast-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
