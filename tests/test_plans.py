@@ -24,3 +24,21 @@ def test_store_filter_reaches_the_scan(spark, odd_dir):
 def test_trend_scan_reads_only_needed_columns(spark, odd_dir):
     text = plan_text(sales.overall_sales_trend(spark, odd_dir))
     assert "ReadSchema: struct<line_id:bigint,business_date:string,net_sales_usd:decimal(18,4)>" in text
+
+
+def _dedup_is_hashed(text: str) -> bool:
+    return ("HashAggregate(keys=[line_id" in text
+            and "SortAggregate(key=[line_id" not in text)
+
+
+def test_ticket_deduplication_is_a_hash_aggregate(spark, odd_dir):
+    # The date text is pruned from the de-duplication, so no sort-based aggregate is needed.
+    for df in (sales.store_sales_trend(spark, odd_dir), sales.store_total_sales(spark, odd_dir),
+               promos.promotion_sales_rows(spark, odd_dir)):
+        assert _dedup_is_hashed(plan_text(df))
+
+
+def test_ingest_accepted_side_is_a_hash_aggregate(spark, odd_dir):
+    from storecast.operators.sales import accepted_sales
+    from storecast.sources import read_pos_sales
+    assert _dedup_is_hashed(plan_text(accepted_sales(read_pos_sales(spark, odd_dir))))
