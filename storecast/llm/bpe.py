@@ -29,10 +29,10 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
-from storecast.llm.text_columns import over_texts
+from storecast.llm.text_columns import TEXTS_AT_ONCE, over_texts
 
 # Words whose ids a task remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 250_000
 NEVER = np.int64(1 << 40)
 # Characters besides these take the tokenizer library's own normalizer and
 # splitter.  These are unchanged by Unicode composition, have had one class in
@@ -232,7 +232,8 @@ def decode(ids: Column | str, tokenizer: str) -> Column:
         token = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
         table = [token.get(i, "") for i in range(max(token) + 1)]
         for batch in batches:
-            yield pa.array([None if not x.is_valid else " ".join(map(table.__getitem__, x.values.to_pylist()))
-                            for x in batch], pa.string())
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                yield pa.array([None if not x.is_valid else " ".join(map(table.__getitem__, x.values.to_pylist()))
+                                for x in batch.slice(start, TEXTS_AT_ONCE)], pa.string())
 
     return run(ids)

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
-# Texts turned into Python strings at a time, so that a batch of long texts
-# isn't held twice.
+# Texts turned into Python strings, and results sent back, at a time, so that
+# neither a batch of long texts nor its results are held twice.
 TEXTS_AT_ONCE = 128
 
 
@@ -26,10 +26,8 @@ def over_texts(prepare: Callable[[], Callable[[list], Any]], returns: str, arrow
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = prepare()
         for batch in batches:
-            parts = []
             for start in range(0, len(batch), TEXTS_AT_ONCE):
                 found = work(batch.slice(start, TEXTS_AT_ONCE).to_pylist())
-                parts.append(found if isinstance(found, pa.Array) else pa.array(found, arrow_type))
-            yield pa.concat_arrays(parts) if parts else pa.array([], arrow_type)
+                yield found if isinstance(found, pa.Array) else pa.array(found, arrow_type)
 
     return run.asNondeterministic()

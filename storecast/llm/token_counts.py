@@ -34,8 +34,8 @@ from storecast.llm.text_columns import over_texts
 
 # Limits of a task's memory: chunks whose count it remembers, and states of the
 # transducer.  Beyond them it starts anew, with the same results.
-REMEMBERED_CHUNKS = 800_000
-REMEMBERED_STATES = 200_000
+REMEMBERED_CHUNKS = 400_000
+REMEMBERED_STATES = 100_000
 SPACE = "▁"
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from storecast.llm.part_files import new_part, one_file_per_task, open_folder, read_manifest, write_manifest
 
-REMEMBERED_CHUNKS = 800_000
+REMEMBERED_CHUNKS = 400_000
 FLUSH_BYTES = 8_000_000
 # ASCII, Latin-1 and Latin Extended-A letters and common punctuation: characters
 # that every Unicode version classes alike, so chunks of them may be cut here.
