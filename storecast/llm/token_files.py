@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from storecast.llm.part_files import new_part, one_file_per_task, open_folder, read_manifest, write_manifest
 
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 1_000_000
 FLUSH_BYTES = 8_000_000
 # ASCII, Latin-1 and Latin Extended-A letters and common punctuation: characters
 # that every Unicode version classes alike, so chunks of them may be cut here.
@@ -54,20 +54,35 @@ class ChunkEncoder:
         self.library = Tokenizer.from_file(path)
         self.added = re.compile("|".join(re.escape(t.content) for t in self.library.get_added_tokens_decoder().values())
                                 or r"(?!)")
+        vocab = self.library.get_vocab()
+        self.bytes_of = np.zeros(max(vocab.values()) + 1, np.int64)
+        for token, i in vocab.items():
+            self.bytes_of[i] = len(token)  # a token is spelt with one character a byte
         self.known: dict[str, bytes] = {}
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def learn(self, chunks: set[str]) -> None:
+        """Encode new chunks in one text, a line each, and cut its ids where the lines' bytes end."""
+        if len(self.known) > REMEMBERED_CHUNKS:
+            self.known.clear()
+        if "\n" not in self.known:
+            self.known["\n"] = self.encode_whole(["\n"])[0]
+        if new := [*chunks.difference(self.known)]:
+            ids = self.encode_whole(["\n".join(new)])[0]
+            token_ends = np.cumsum(self.bytes_of[np.frombuffer(ids, "<u4")])
+            ends = np.cumsum([len(c.encode()) + 1 for c in new]) - 1
+            after = 4 * np.searchsorted(token_ends, ends, "right")
+            first = [0, *(after[:-1] + len(self.known["\n"])).tolist()]
+            self.known.update((c, ids[a:b]) for c, a, b in zip(new, first, after.tolist(), strict=True))
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         simple = [not (SETTLED.search(t) or self.added.search(t) or "  " in t or "\n\n" in t or " \n" in t or "\t" in t
                        or "\r" in t or "\v" in t or "\f" in t or t.endswith((" ", "\n"))) for t in texts]
         whole = iter(self.encode_whole([t for t, s in zip(texts, simple, strict=True) if not s]))
         cut = [CHUNK.findall(t) if s else None for t, s in zip(texts, simple, strict=True)]
-        if len(self.known) > REMEMBERED_CHUNKS:
-            self.known.clear()
-        new = [*{c for chunks in cut if chunks for c in chunks}.difference(self.known)]
-        self.known.update(zip(new, self.encode_whole(new), strict=True))
+        self.learn({c for chunks in cut if chunks for c in chunks})
         return [next(whole) if chunks is None else b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
 
 
