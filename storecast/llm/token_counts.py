@@ -35,7 +35,7 @@ from storecast.llm.text_columns import over_texts
 # Limits of a task's memory: chunks whose count it remembers, and states of the
 # transducer.  Beyond them it starts anew, with the same results.
 REMEMBERED_CHUNKS = 400_000
-REMEMBERED_STATES = 100_000
+REMEMBERED_STATES = 250_000
 SPACE = "▁"
 
 
@@ -70,7 +70,8 @@ class CountingTransducer:
             found = (0, len(char.encode()))
         else:
             spelt = [(before + char, last, count) for before, last, count in self.contents[state]]
-            ends = [x for x in spelt if x[0] in self.priority]
+            # An entry that would merge with the token before it can't be the last token.
+            ends = [x for x in spelt if x[0] in self.priority and not (x[1] and x[1] + x[0] in self.priority)]
             # Exactly one of the entries that end here is the last token.
             while len(ends) > 1 and not self.side_by_side(ends[0][1], ends[0][0]):
                 ends.pop(0)
@@ -87,7 +88,7 @@ class CountingTransducer:
 
     def count(self, chunk: str) -> int:
         """Tokens of ``chunk``."""
-        if len(self.contents) > REMEMBERED_STATES:
+        if len(self.contents) > REMEMBERED_STATES or len(self.agree) > REMEMBERED_STATES:
             self.clear()
         state = total = 0
         moves = self.moves
