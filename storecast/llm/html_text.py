@@ -3,9 +3,9 @@
 The standard library's parser sends a page as events.  They are cut into lines at
 block elements; each line has its text, its number of tags and the region it
 stands in.  The ratio of characters to tags is smoothed over neighbouring lines
-with a Gaussian kernel.  Lines at or over one standard deviation of the page's
-ratios are content, and a region with such a line is taken whole, so that short
-paragraphs between long ones stay.  ``article`` and ``main`` are regions of their
+with a Gaussian kernel.  Lines whose own and smoothed ratio reach one standard
+deviation of the page's smoothed ratios are content, and a region with such a
+line is taken whole, so that short paragraphs between long ones stay.  ``article`` and ``main`` are regions of their
 own; if one has content, regions outside of them don't count.
 
 Left out whatever their ratio: scripts, styles, the page head, menus, headers,
@@ -125,8 +125,10 @@ def main_text(html: str | None) -> str:
     parser.end_line()
     if not parser.lines:
         return ""
-    ratios = smooth(np.array([len(text) / max(1, tags) for text, tags, _ in parser.lines]), SMOOTHING_LINES)
-    content = {line[2] for line, high in zip(parser.lines, ratios >= ratios.std(), strict=True) if high}
+    ratios = np.array([len(text) / max(1, tags) for text, tags, _ in parser.lines])
+    smoothed = smooth(ratios, SMOOTHING_LINES)
+    high = np.minimum(ratios, smoothed) >= min(smoothed.std(), np.minimum(ratios, smoothed).max())
+    content = {line[2] for line, is_high in zip(parser.lines, high, strict=True) if is_high}
     marked = {line[2] for line in parser.lines} & parser.marked
     taken = marked & content or marked or content
     return " ".join(text for text, _, region in parser.lines if region in taken)

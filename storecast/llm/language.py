@@ -58,6 +58,8 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     by_lang = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages, total = sorted(by_lang), sum(by_lang.values())
+    if not languages:
+        return LanguageModel([], {}, np.zeros((0, 0)), {}, np.zeros((0, 0)))
     if total > training_rows:
         rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * training_rows / total))
     words = (rows.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("entry"))
@@ -74,8 +76,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
 
 def _log_frequencies(counts: DataFrame, languages: list[str], entries: int) -> tuple[dict[str, int], np.ndarray]:
     """The most frequent entries with their log frequency in each language."""
-    table = (counts.groupBy("entry").pivot("lang", languages).agg(F.sum("n")) if languages
-             else counts.select("entry")).na.fill(0)
+    table = counts.groupBy("entry").pivot("lang", languages).agg(F.sum("n")).na.fill(0)
     in_all = sum((F.col(f"`{x}`") for x in languages), F.lit(0))
     kept = table.orderBy(in_all.desc(), "entry").limit(entries).toArrow()
     n = np.array([kept.column(i + 1).to_numpy() for i in range(len(languages))], float).reshape(len(languages), -1).T
