@@ -14,18 +14,17 @@ def format_usd(c: Column | str) -> Column:
     """``$`` then the value with two decimals, half up, sign after the symbol.
 
     ``-1234.5`` prints as ``$-1234.50``; there is no thousands separator.
-    Decimal input is rounded exactly; a double is first rounded half up to two
-    places.  Null stays null.
+    Doubles are rounded once, from their shortest decimal form.  Null stays null.
     """
     v = _col(c)
-    rounded = F.round(v.cast("decimal(38,6)"), 2).cast("decimal(38,2)")
+    rounded = F.round(v, 2).cast("decimal(38,2)")
     return F.when(v.isNotNull(), F.concat(F.lit("$"), rounded.cast("string")))
 
 
 def format_percent(c: Column | str) -> Column:
     """Two decimals and a percent sign, half up; null stays null."""
     v = _col(c)
-    rounded = F.round(v.cast("decimal(38,6)"), 2).cast("decimal(38,2)")
+    rounded = F.round(v, 2).cast("decimal(38,2)")
     return F.when(v.isNotNull(), F.concat(rounded.cast("string"), F.lit("%")))
 
 

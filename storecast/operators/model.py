@@ -53,6 +53,14 @@ def model_schema(key_fields: Sequence[T.StructField]) -> T.StructType:
     return T.StructType(list(key_fields) + MODEL_FIELDS)
 
 
+# Rounds of the noise update after which a fit is reported as not converged.
+MAX_ROUNDS = 200
+# Series with fewer days have no residuals to estimate noise from.
+NOISE_DAYS = 5
+# A fit that stopped early still has usable coefficients; its status tells.
+USABLE = ("ok", "not_converged")
+
+
 def changepoint_rows(n: int, spec: ModelSpec) -> np.ndarray:
     """0-based row numbers of the changepoints of a series of ``n`` fitted days."""
     h = int(np.floor(n * spec.changepoint_range))
@@ -209,7 +217,8 @@ def fit_series(days: np.ndarray, y: np.ndarray, x: np.ndarray,
     theta = np.zeros(p)
     s2 = max(float(np.var(ys)), 1e-4)
     prev = np.inf
-    for _ in range(200):
+    status = "not_converged"
+    for _ in range(MAX_ROUNDS):
         # For fixed sigma, scale the objective by sigma^2: 0.5 x'(G + s2 R)x - b'x + s2 l1|x|.
         q = g + s2 * np.diag(ridge)
         theta = _penalized_solve(q, b, s2 * l1_unit)
@@ -220,10 +229,14 @@ def fit_series(days: np.ndarray, y: np.ndarray, x: np.ndarray,
         s2 = max(float(s2_new), _SIGMA_FLOOR ** 2)
         obj, _ = objective(theta, s2)
         if abs(prev - obj) <= 1e-10 * max(1.0, abs(obj)):
+            status = "ok"
             break
         prev = obj
+    if n < NOISE_DAYS:
+        # A trend passes through so few days exactly; their own spread stands for the noise.
+        s2 = max(s2, float(np.var(ys, ddof=1)))
 
-    return {**base, "status": "ok", "first_ds": int(first), "last_ds": int(last),
+    return {**base, "status": status, "first_ds": int(first), "last_ds": int(last),
             "y_scale": y_scale, "k": float(theta[0]), "m": float(theta[1]),
             "changepoints": [float(v) for v in cp_t],
             "delta": [float(v) for v in theta[2:2 + n_cp]],
@@ -273,13 +286,14 @@ def fit_models(series: DataFrame, keys: Sequence[str], spec: ModelSpec = ModelSp
         raise ValueError("fit_models needs a series key; add a constant key for one series")
     ship_package_by_value()
     n_parts = partitions or shuffle_partitions(series.sparkSession)
-    feats = with_feature_vector(series, spec).select(*keys, "ds", "y", "x")
-    spread = feats.repartition(n_parts, *keys)
+    # Features are built after the shuffle, which then moves only the days themselves.
+    spread = series.select(*keys, "ds", "y", "is_holiday", "holidays").repartition(n_parts, *keys)
+    feats = with_feature_vector(spread, spec).select(*keys, "ds", "y", "x")
     key_fields = [f for f in series.schema.fields if f.name in keys]
-    out = spread.groupBy(*keys).applyInPandas(_group_fitter(keys, spec), model_schema(key_fields))
+    out = feats.groupBy(*keys).applyInPandas(_group_fitter(keys, spec), model_schema(key_fields))
     return out.select(*keys, *[f.name for f in MODEL_FIELDS])
 
 
 def usable_models(models: DataFrame) -> DataFrame:
     """Models that were fitted (enough days)."""
-    return models.where(F.col("status") == "ok")
+    return models.where(F.col("status").isin(*USABLE))

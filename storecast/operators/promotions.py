@@ -82,19 +82,30 @@ def store_promotion_grid(stores: DataFrame, promotions: DataFrame) -> DataFrame:
         "store_key", "p.promo_id", "p.platform")
 
 
-def promotion_sales_outer(sales: DataFrame, promotions: DataFrame) -> DataFrame:
-    """Every store and promotion with its matching tickets, or one empty row."""
-    matched = promotion_sales(sales, promotions)
-    stores = sales.where(F.col("store_key").isNotNull()).select("store_key").distinct()
-    hit = matched.select("store_key", "promo_id").distinct()
-    empty = (store_promotion_grid(stores, promotions)
-             .join(hit, ["store_key", "promo_id"], "left_anti")
-             .select("store_key", "promo_id", "platform",
-                     F.lit(None).cast("long").alias("line_id"),
-                     F.lit(None).cast("date").alias("business_date"),
-                     F.lit(None).cast("decimal(18,4)").alias("net_sales_usd")))
-    return matched.select("store_key", "promo_id", "platform", "line_id", "business_date",
-                          "net_sales_usd").unionByName(empty)
+def empty_promotions(store_days: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Pairs of store and promotion without a sale in the period: ``store_key, promo_id, platform``.
+
+    ``store_days`` has the distinct ``(store_key, ds)`` of all tickets, undated ones
+    with a null date.
+    """
+    stores = store_days.where(F.col("store_key").isNotNull()).select("store_key").distinct()
+    hit = match_on_date(store_days, promotion_days(promotions), "ds").select("store_key", "promo_id").distinct()
+    return store_promotion_grid(stores, promotions).join(hit, ["store_key", "promo_id"], "left_anti")
+
+
+def sales_in_layers(sales: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Each dated store ticket once by itself and once per promotion covering its date.
+
+    The promotions of a date are one array, so the tickets are read once for all
+    layers.  ``promo_id`` and ``platform`` are null on the ticket's own row.
+    """
+    own = F.struct(F.lit(None).cast("long").alias("promo_id"), F.lit(None).cast("string").alias("platform"))
+    by_day = promotion_days(promotions).groupBy(F.col("ds").alias("_promo_day")).agg(
+        F.collect_list(F.struct("promo_id", "platform")).alias("_promos"))
+    rows = dated_store_sales(sales).select("line_id", "store_key", "business_date", "net_sales_usd")
+    joined = rows.join(sized_broadcast(by_day), F.col("business_date") == F.col("_promo_day"), "left")
+    layers = F.when(F.col("_promos").isNull(), F.array(own)).otherwise(F.concat(F.array(own), "_promos"))
+    return joined.select(*rows.columns, F.explode(layers).alias("_layer")).select(*rows.columns, "_layer.*")
 
 
 def store_day_promotions(store_days: DataFrame, promotions: DataFrame) -> DataFrame:

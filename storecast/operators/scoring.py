@@ -20,10 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storecast.operators.features import ModelSpec, feature_terms
+from storecast.operators.model import usable_models
 from storecast.session import sized_broadcast
 
 COMPONENTS = ("trend", "yearly", "weekly", "holidays", "extra_regressors")
 
+# Models sent to every task at most; each has about a hundred numbers, so this is under 100 MB.
+BROADCAST_MODELS = 100_000
+
 
 def _dot(coefs: str, start: int, terms: list[Column]) -> Column:
     """``sum_i coefs[start + i] * terms[i]``, unrolled; missing coefficients add 0."""
@@ -60,9 +64,12 @@ def score(models: DataFrame, frame: DataFrame, keys: Sequence[str],
     series; it is broadcast when its size allows, otherwise both sides shuffle
     on the key.
     """
-    usable = models.where(F.col("status") == "ok").select(
-        *keys, "first_ds", "last_ds", "y_scale", "k", "m", "changepoints", "delta", "beta", "sigma")
-    joined = frame.join(sized_broadcast(usable), list(keys))
+    n_cp = F.size("delta").cast("double")
+    mean_abs = F.aggregate("delta", F.lit(0.0), lambda acc, d: acc + F.abs(d)) / F.greatest(n_cp, F.lit(1.0))
+    usable = usable_models(models).select(
+        *keys, "first_ds", "last_ds", "y_scale", "k", "m", "changepoints", "delta", "beta", "sigma",
+        (F.lit(2.0 / 3.0) * n_cp * mean_abs * mean_abs).alias("drift"))
+    joined = frame.join(sized_broadcast(usable, BROADCAST_MODELS), list(keys))
     terms = feature_terms(spec)
     blocks = spec.blocks()
     with_t = joined.withColumn("t", scaled_time())
@@ -76,17 +83,14 @@ def score(models: DataFrame, frame: DataFrame, keys: Sequence[str],
         scored = scored.withColumn(f"_{name}", parts[name] * scale)
     yhat = sum((F.col(f"_{n}") for n in COMPONENTS[1:]), F.col("_trend"))
     z = NormalDist().inv_cdf(0.5 + spec.interval_width / 2.0)
-    n_cp = F.size("delta").cast("double")
-    mean_abs = F.when(n_cp > 0, F.aggregate(
-        "delta", F.lit(0.0), lambda acc, d: acc + F.abs(d)) / n_cp).otherwise(F.lit(0.0))
     h = F.greatest(F.col("t") - F.lit(1.0), F.lit(0.0))
-    var = F.col("sigma") ** 2 + F.lit(2.0 / 3.0) * n_cp * mean_abs * mean_abs * h * h * h
+    var = F.col("sigma") ** 2 + F.col("drift") * h * h * h
     half = F.lit(z) * scale * F.sqrt(var)
     scored = (scored.withColumn("yhat", yhat)
               .withColumn("yhat_lower", F.col("yhat") - half)
               .withColumn("yhat_upper", F.col("yhat") + half))
     drop = ["t", "first_ds", "last_ds", "y_scale", "k", "m", "changepoints", "delta", "beta",
-            "sigma"]
+            "sigma", "drift"]
     if components:
         # The holiday component takes the name of the input's holiday-name array.
         scored = scored.drop(*[n for n in COMPONENTS if n in frame.columns])
@@ -97,17 +101,22 @@ def score(models: DataFrame, frame: DataFrame, keys: Sequence[str],
     return scored.drop(*drop)
 
 
-def holiday_effects(models: DataFrame, keys: Sequence[str],
+def holiday_effects(models: DataFrame, seen: DataFrame, keys: Sequence[str],
                     spec: ModelSpec = ModelSpec()) -> DataFrame:
-    """``(*keys, holiday, effect)``: each holiday name's fitted effect in sales units.
+    """``(*keys, holiday, effect)``: how a day changes, in sales units, by being that holiday.
 
-    The holiday component of a date is the sum of the effects of the names
-    falling on it.  Only usable models are listed.
+    The effect is the name's own coefficient and that of the ``is_holiday`` flag,
+    which every holiday shares.  ``seen`` holds the ``holidays`` of the fitted
+    days; a holiday that a series never had has a null effect.  Only usable
+    models are listed.
     """
     start, length = spec.blocks()["holidays"]
     names = F.array(*[F.lit(n) for n in spec.holiday_names])
-    usable = models.where(F.col("status") == "ok")
-    coefs = usable.select(*keys, "y_scale",
+    usable = usable_models(models)
+    flag = F.element_at("beta", spec.blocks()["extra_regressors"][0] + 1).alias("_flag")
+    had = seen.select(*keys, F.explode("holidays").alias("holiday")).distinct().withColumn("_had", F.lit(True))
+    coefs = usable.select(*keys, "y_scale", flag,
                           F.posexplode(F.slice("beta", start + 1, length)).alias("_i", "_coef"))
-    return coefs.select(*keys, F.element_at(names, F.col("_i") + 1).alias("holiday"),
-                        (F.col("_coef") * F.col("y_scale")).alias("effect"))
+    named = coefs.withColumn("holiday", F.element_at(names, F.col("_i") + 1))
+    return named.join(had, [*keys, "holiday"], "left").select(
+        *keys, "holiday", F.when(F.col("_had"), (F.col("_coef") + F.col("_flag")) * F.col("y_scale")).alias("effect"))

@@ -52,7 +52,10 @@ def merge_new_ids(spark: SparkSession, batch: DataFrame, path: str, key: str,
 
 def _has_files(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath)) and len(fs.listStatus(jpath)) > 0
+    if not fs.exists(jpath):
+        return False
+    # A write that was killed leaves its working folder, whose name marks it as hidden.
+    return any(st.getPath().getName()[0] not in "_." for st in fs.listStatus(jpath))
 
 
 def _version_folders(spark: SparkSession, root: str) -> dict[int, bool]:

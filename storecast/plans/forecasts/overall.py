@@ -15,6 +15,7 @@ from storecast.functions.dates import format_date
 from storecast.functions.text import format_usd
 from storecast.operators.features import ModelSpec
 from storecast.operators.metrics import error_metrics
+from storecast.operators.model import usable_models
 from storecast.operators.scoring import COMPONENTS, score
 from storecast.plans.forecasts import pipeline as PL
 from storecast.plans.forecasts.stores import forecast_layers
@@ -31,7 +32,10 @@ def _overall_rows(spark: SparkSession, data_dir: str, components: bool = False,
     series, cal = PL.overall_series(spark, data_dir)
     models = PL.fit_and_write(spark, series, KEYS, SPEC, f"{out_dir}/models")
     fc = PL.forecast(series, models, cal, KEYS, SPEC, components=components)
-    return write_and_read_snapshot(spark, fc, f"{out_dir}/forecast")
+    # Too few days for a model: they are still listed, without a forecast.
+    unfitted = series.select(*KEYS, "ds", "y").join(usable_models(models), KEYS, "left_anti")
+    rows = fc.unionByName(unfitted.withColumn("is_future", F.lit(False)), allowMissingColumns=True)
+    return write_and_read_snapshot(spark, rows, f"{out_dir}/forecast")
 
 
 def overall_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,14 +47,14 @@ def overall_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def overall_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample MAPE, MdAPE, MSE and RMSE of the overall fit, zero actuals kept."""
     fc = _overall_rows(spark, data_dir).where(~F.col("is_future"))
-    m = error_metrics(fc, KEYS, zeros="inf")
+    m = error_metrics(fc, [], zeros="inf")
     return m.select("n_pairs", "mape", "mdape", "mse", "rmse")
 
 
 def overall_metrics_zeros_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample MAPE and MdAPE of the overall fit over non-zero actuals."""
     fc = _overall_rows(spark, data_dir).where(~F.col("is_future"))
-    return error_metrics(fc, KEYS, zeros="skip").select("n_scored", "mape", "mdape")
+    return error_metrics(fc, [], zeros="skip").select("n_scored", "mape", "mdape")
 
 
 def overall_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

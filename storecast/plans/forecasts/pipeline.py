@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from storecast.operators import calendar, series as S
 from storecast.operators import sales as S_sales
 from storecast.operators.features import ModelSpec
-from storecast.operators.model import fit_models
+from storecast.operators.model import fit_models, usable_models
 from storecast.operators.scoring import score
 from storecast.plans import inputs
 from storecast.operators.tables import write_and_read_snapshot
@@ -57,9 +57,13 @@ def overall_series_from(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     return with_holidays(days, cal), cal
 
 
-def store_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Per-store daily series of the raw extract (see ``store_series_from``)."""
-    return store_series_from(inputs.sales_rows(spark, data_dir))
+def store_series(spark: SparkSession, data_dir: str,
+                 store_key: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Per-store daily series of the raw extract (see ``store_series_from``).
+
+    With ``store_key``, only that store's tickets are read, so only it is fitted.
+    """
+    return store_series_from(inputs.sales_rows(spark, data_dir, store_key))
 
 
 def overall_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -77,13 +81,13 @@ def fit_and_write(spark: SparkSession, fit_rows: DataFrame, keys: Sequence[str],
 def horizon_frame(models: DataFrame, keys: Sequence[str], periods: int = HORIZON_DAYS,
                   origin_col: str = "last_ds") -> DataFrame:
     """``periods`` days after each fitted model's origin date, marked future."""
-    usable = models.where(F.col("status") == "ok").select(*keys, F.col(origin_col).alias("last_ds"))
+    usable = usable_models(models).select(*keys, F.col(origin_col).alias("last_ds"))
     return S.future_dates(usable, keys, periods).withColumn("is_future", F.lit(True))
 
 
 def observed_frame(series: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Observed days of the series that have a usable model, marked past."""
-    ok = models.where(F.col("status") == "ok").select(*keys)
+    ok = usable_models(models).select(*keys)
     return (series.join(ok, list(keys), "left_semi")
             .select(*keys, "ds", "y").withColumn("is_future", F.lit(False)))
 

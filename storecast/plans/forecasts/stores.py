@@ -34,9 +34,10 @@ def fit_store_models(spark: SparkSession, data_dir: str, model_root: str | None
 
 
 def store_holiday_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per store and US holiday name, the fitted effect on daily sales."""
-    models = fit_store_models(spark, data_dir)
-    return holiday_effects(models, KEYS, SPEC).select("store_key", "holiday", "effect")
+    """Per store and US holiday name, the fitted effect on daily sales; null if it had no such day."""
+    series, _cal = PL.store_series(spark, data_dir)
+    models = PL.fit_and_write(spark, series, KEYS, SPEC)
+    return holiday_effects(models, series, KEYS, SPEC).select("store_key", "holiday", "effect")
 
 
 def score_fixed_models(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
@@ -54,17 +55,21 @@ def score_fixed_models(spark: SparkSession, data_dir: str, model_root: str | Non
 
 
 def _store_forecast_rows(spark: SparkSession, data_dir: str, components: bool = False,
-                         out_dir: str | None = None) -> DataFrame:
+                         out_dir: str | None = None, store_key: int | None = None) -> DataFrame:
     out_dir = out_dir or scratch_path(spark, "store-forecast")
-    series, cal = PL.store_series(spark, data_dir)
+    series, cal = PL.store_series(spark, data_dir, store_key)
     models = PL.fit_and_write(spark, series, KEYS, SPEC, f"{out_dir}/models")
     fc = PL.forecast(series, models, cal, KEYS, SPEC, components=components)
     return write_and_read_snapshot(spark, fc, f"{out_dir}/forecast")
 
 
-def store_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every store's observed days plus 90 future days with forecast and 80% band."""
-    fc = _store_forecast_rows(spark, data_dir, out_dir=out_dir)
+def store_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   store_key: int | None = None) -> DataFrame:
+    """Every store's observed days plus 90 future days with forecast and 80% band.
+
+    With ``store_key``, only that store is read, fitted and returned.
+    """
+    fc = _store_forecast_rows(spark, data_dir, out_dir=out_dir, store_key=store_key)
     labelled = SA.label_stores(fc, inputs.store_master(spark, data_dir))
     return labelled.select("store_key", "store_label", "ds", "y", "yhat", "yhat_lower",
                            "yhat_upper", "is_future")
@@ -95,9 +100,9 @@ def forecast_layers(fc: DataFrame, keys: list[str]) -> DataFrame:
     return actual.unionByName(long.select(*keys, "layer", "ds", "value"))
 
 
-def store_forecast_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_forecast_layers(spark: SparkSession, data_dir: str, store_key: int | None = None) -> DataFrame:
     """Actual, forecast and band values per store and date, one layer per row."""
-    return forecast_layers(_store_forecast_rows(spark, data_dir), KEYS)
+    return forecast_layers(_store_forecast_rows(spark, data_dir, store_key=store_key), KEYS)
 
 
 def store_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +131,10 @@ def store_forecast_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_store.select("store_key", "n_days", status.alias("status"))
 
 
-def _holdout_predictions(spark: SparkSession, data_dir: str, spec: ModelSpec) -> tuple:
+def _holdout_predictions(spark: SparkSession, data_dir: str, spec: ModelSpec,
+                         store_key: int | None = None) -> tuple:
     """Fit each store on its first 80% of days; return (split series, models, calendar)."""
-    series, cal = PL.store_series(spark, data_dir)
+    series, cal = PL.store_series(spark, data_dir, store_key)
     split = PL.training_rows(series, KEYS).checkpoint(eager=True)
     train = split.where(F.col("is_train"))
     models = PL.fit_and_write(spark, train, KEYS, spec)
@@ -144,14 +150,14 @@ def store_forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
                          abs_pct_error("y", "yhat").alias("ape"))
 
 
-def store_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_forecast_metrics(spark: SparkSession, data_dir: str, store_key: int | None = None) -> DataFrame:
     """MAPE and MdAPE of each store's holdout forecast, with its total sales."""
-    split, models, _cal = _holdout_predictions(spark, data_dir, SPEC)
+    split, models, _cal = _holdout_predictions(spark, data_dir, SPEC, store_key)
     test = split.where(~F.col("is_train")).select("store_key", "ds", "y", "holidays", "is_holiday")
     scored = score(models, test, KEYS, SPEC)
     m = error_metrics(scored, KEYS, zeros="skip").select(
         "store_key", F.col("n_pairs").alias("n_test"), "n_scored", "mape", "mdape")
-    totals = SA.store_totals(inputs.sales_rows(spark, data_dir)).select("store_key", "total_sales")
+    totals = SA.store_totals(inputs.sales_rows(spark, data_dir, store_key)).select("store_key", "total_sales")
     out = SA.label_stores(m.join(totals, "store_key", "left"), inputs.store_master(spark, data_dir))
     return out.select("store_key", "store_label", "n_test", "n_scored", "mape", "mdape",
                       "total_sales")

@@ -9,9 +9,13 @@ from storecast.operators import calendar, sales
 from storecast.sources import read_pos_sales, read_promo_periods, read_store_master
 
 
-def sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct tickets with a parsed date; malformed date text reads as no date."""
-    return sales.typed_sales(read_pos_sales(spark, data_dir))
+def sales_rows(spark: SparkSession, data_dir: str, store_key: int | None = None) -> DataFrame:
+    """Distinct tickets with a parsed date; malformed date text reads as no date.
+
+    ``store_key`` keeps one store's tickets, by a filter on the scan.
+    """
+    raw = read_pos_sales(spark, data_dir)
+    return sales.typed_sales(raw if store_key is None else raw.where(F.col("store_key") == store_key))
 
 
 def store_master(spark: SparkSession, data_dir: str) -> DataFrame:

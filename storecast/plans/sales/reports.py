@@ -90,14 +90,14 @@ def store_series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily series with the US holiday flag."""
     days = inputs.store_days(spark, data_dir)
-    cal = calendar.holidays_covering(days, "ds", extra_years=1)
+    cal = us_holiday_calendar(spark, data_dir)
     return calendar.flag_holidays(days, cal).select("store_key", "ds", "y", "is_holiday")
 
 
 def overall_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business-wide daily series with the US holiday flag."""
     days = inputs.business_days(spark, data_dir)
-    cal = calendar.holidays_covering(days, "ds", extra_years=1)
+    cal = us_holiday_calendar(spark, data_dir)
     return calendar.flag_holidays(days, cal).select("ds", "y", "is_holiday")
 
 
@@ -195,7 +195,7 @@ def approx_active_stores_per_day(spark: SparkSession, data_dir: str) -> DataFram
 def holiday_sales_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average daily sales on US holidays against other days, per store."""
     days = inputs.store_days(spark, data_dir)
-    cal = calendar.holidays_covering(days, "ds", extra_years=1)
+    cal = us_holiday_calendar(spark, data_dir)
     flagged = calendar.flag_holidays(days, cal)
     hol = F.col("is_holiday") == 1
     agg = flagged.groupBy("store_key").agg(
@@ -212,3 +212,28 @@ def us_holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_pos_sales(spark, data_dir)
     dates = raw.select(parse_business_date("business_date").alias("ds"))
     return calendar.holidays_covering(dates, "ds", extra_years=1)
+
+
+def store_period_comparison(spark: SparkSession, data_dir: str, start_date: str = "2023-10-01",
+                            end_date: str = "2023-12-31") -> DataFrame:
+    """Each store's sales from ``start_date`` to ``end_date`` beside the same dates a year before.
+
+    Both dates count.  Stores with tickets in either period are listed; the
+    change is null if the store sold nothing a year before.
+    """
+    start, end = F.to_date(F.lit(start_date)), F.to_date(F.lit(end_date))
+    ds = F.col("business_date")
+    now, before = ds.between(start, end), ds.between(F.add_months(start, -12), F.add_months(end, -12))
+    rows = sales.dated_store_sales(inputs.sales_rows(spark, data_dir)).where((start <= end) & (now | before))
+
+    def days(inside):
+        return F.count_distinct(F.when(inside, ds))
+
+    totals = rows.groupBy("store_key").agg(
+        days(now).alias("n_days"), sales.zero_if_null_sum(F.when(now, F.col("net_sales_usd"))).alias("total_sales"),
+        days(before).alias("prior_days"),
+        sales.zero_if_null_sum(F.when(before, F.col("net_sales_usd"))).alias("prior_sales"))
+    total, prior = F.col("total_sales").cast("double"), F.col("prior_sales").cast("double")
+    change = F.when(F.col("prior_sales") != 0, (total - prior) / prior * 100)
+    return sales.label_stores(totals, inputs.store_master(spark, data_dir)).select(
+        "store_key", "store_label", "n_days", "total_sales", "prior_days", "prior_sales", change.alias("change_pct"))

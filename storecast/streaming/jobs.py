@@ -89,8 +89,9 @@ def _current_with_batch(spark: SparkSession, path: str, keys: Sequence[str],
         return _latest_per_key(log, keys)
     upto = snap.agg(F.max(BATCH_COL)).first()[0]
     if upto is not None:
-        # A literal bound on the partition column, so older batches are pruned.
-        log = log.where(F.col(BATCH_COL) > F.lit(upto))
+        # A literal bound on the partition column, so older batches are pruned.  The
+        # snapshot's last batch may have been half written then, so it is read again.
+        log = log.where(F.col(BATCH_COL) >= F.lit(upto))
     return _latest_per_key(snap.unionByName(log), keys)
 
 

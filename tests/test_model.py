@@ -171,18 +171,49 @@ def test_native_scoring_matches_a_numpy_evaluation(fitted):
     assert checked > 300
 
 
-def test_holiday_component_is_the_sum_of_named_effects(spark, fitted):
+def test_a_holiday_effect_is_its_whole_part_in_the_forecast(spark, fitted):
     from storecast.operators.scoring import holiday_effects
     series, models, fc = fitted
     effects = {(r.store_key, r.holiday): r.effect
-               for r in holiday_effects(models, ["store_key"], SPEC).collect()}
+               for r in holiday_effects(models, _named(series), ["store_key"], SPEC).collect()}
     assert len(effects) == 3 * len(SPEC.holiday_names)
     cal = calendar.holidays_covering(series, "ds", extra_years=1)
-    named = calendar.add_holiday_names(fc.select("store_key", "ds", F.col("holidays").alias("h")),
+    named = calendar.add_holiday_names(fc.select("store_key", "ds", (F.col("holidays") + F.col("extra_regressors")).alias("h")),
                                        cal)
     hits = 0
-    for r in named.where(F.size("holidays") > 0).collect():
-        assert math.isclose(r.h, sum(effects[(r.store_key, n)] for n in r.holidays),
-                            rel_tol=1e-9, abs_tol=1e-6)
+    for r in named.where(F.size("holidays") == 1).collect():
+        effect = effects[(r.store_key, r.holidays[0])]
+        if effect is None:
+            continue
+        assert math.isclose(r.h, effect, rel_tol=1e-9, abs_tol=1e-6)
         hits += 1
     assert hits > 20
+
+
+def _named(series):
+    cal = calendar.holidays_covering(series, "ds", extra_years=1)
+    return calendar.add_holiday_names(series.select("store_key", "ds"), cal)
+
+
+def test_planted_holiday_drop_is_recovered_and_unseen_holidays_are_null(spark):
+    from storecast.operators.model import fit_models
+    from storecast.operators.scoring import holiday_effects
+    from storecast.plans.forecasts.pipeline import with_holidays
+    days = spark.sql("select 1L store_key, explode(sequence(date'2021-01-10', date'2023-11-30')) ds")
+    cal = calendar.holidays_covering(days, "ds", extra_years=1)
+    series = with_holidays(days, cal).withColumn("y", 1000 - 200.0 * F.col("is_holiday"))
+    models = fit_models(series, ["store_key"], SPEC)
+    found = {r.holiday: r.effect for r in holiday_effects(models, series, ["store_key"], SPEC).collect()}
+    seen = {r.h for r in series.select(F.explode("holidays").alias("h")).distinct().collect()}
+    assert seen and all((found[n] is not None) == (n in seen) for n in found)
+    assert all(abs(found[n] + 200) < 20 for n in seen), found
+
+
+def test_short_series_have_a_band_and_stopped_fits_say_so(monkeypatch):
+    import storecast.operators.model as model
+    x = np.zeros((40, SPEC.n_features))
+    two = model.fit_series(np.array([0, 1]), np.array([100.0, 200.0]), x[:2], SPEC)
+    assert two["status"] == "ok" and two["sigma"] * two["y_scale"] > 50
+    monkeypatch.setattr(model, "MAX_ROUNDS", 1)
+    y = np.random.default_rng(1).normal(100, 10, 40)
+    assert model.fit_series(np.arange(40), y, x, SPEC)["status"] == "not_converged"
