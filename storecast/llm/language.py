@@ -89,29 +89,40 @@ class Identifier:
 
     def __init__(self, model: LanguageModel):
         self.model = model
+        self.scores = np.concatenate([model.word_scores, model.gram_scores])
         self.rows = np.zeros((REMEMBERED_CHUNKS, len(model.languages)))
         self.known: dict[str, int] = {}
 
-    def word(self, word: str) -> np.ndarray:
-        """Log frequency of one word in each language."""
-        m = self.model
-        if (row := m.words.get(word)) is not None:
-            return m.word_scores[row]
-        spelt = f"^{word}$"
+    def entries(self, word: str) -> list[int]:
+        """Rows of ``scores`` whose mean is the score of one word."""
+        if (row := self.model.words.get(word)) is not None:
+            return [row]
+        grams, spelt, after_words = self.model.grams, f"^{word}$", len(self.model.words)
         for size in range(min(LONGEST_GRAM, len(spelt)), 0, -1):
-            rows = [r for i in range(len(spelt) - size + 1) if (r := m.grams.get(spelt[i:i + size])) is not None]
-            if rows:
-                return m.gram_scores[rows].mean(axis=0)
-        return np.zeros(len(m.languages))
+            found = [grams[g] for i in range(len(spelt) - size + 1) if (g := spelt[i:i + size]) in grams]
+            if found:
+                return [after_words + row for row in found]
+        return []
 
     def learn(self, chunks: set[str]) -> None:
         """Give each chunk between white space a row with the sum of its words."""
         if len(self.known) + len(chunks) > len(self.rows):
             self.known.clear()
             self.rows = np.zeros((max(REMEMBERED_CHUNKS, len(chunks)), self.rows.shape[1]))
-        for chunk in chunks.difference(self.known):
-            row = self.known[chunk] = len(self.known)
-            self.rows[row] = sum(map(self.word, WORD.findall(chunk)), np.zeros(self.rows.shape[1]))
+        new = [*chunks.difference(self.known)]
+        entries, sizes, owners = [], [], []
+        for i, chunk in enumerate(new):
+            for word in WORD.findall(chunk):
+                found = self.entries(word)
+                entries += found
+                sizes.append(len(found))
+                owners.append(i)
+        sizes = np.array(sizes, np.int64)
+        owner, share = np.repeat(np.array(owners, np.int64), sizes), np.repeat(1 / np.maximum(sizes, 1), sizes)
+        scores, first = self.scores[np.array(entries, np.int64)], len(self.known)
+        for language in range(self.rows.shape[1]):
+            self.rows[first:first + len(new), language] = np.bincount(owner, scores[:, language] * share, len(new))
+        self.known.update(zip(new, range(first, first + len(new)), strict=True))
 
     def __call__(self, texts: list[str | None]) -> list[dict]:
         cut = [(t or "").lower().split() for t in texts]
