@@ -21,14 +21,17 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storecast.llm.bpe import byte_symbols
 from storecast.llm.part_files import new_part, one_file_per_task, open_folder, read_manifest, write_manifest
 
 REMEMBERED_CHUNKS = 1_000_000
@@ -37,6 +40,9 @@ FLUSH_BYTES = 8_000_000
 # that every Unicode version classes alike, so chunks of them may be cut here.
 SETTLED = re.compile("[^\\x00-\\x1b\\x20-\\x7e\\u00a1-\\u017f\\u2010-\\u2027\\u20ac]")
 CHUNK = re.compile(r" ?[^ \n]+|\n")
+BETWEEN = "\x1f"  # in no settled text
+# The split of byte-level vocabularies, which their files name but don't hold.
+WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
 class ChunkEncoder:
@@ -54,28 +60,27 @@ class ChunkEncoder:
         self.library = Tokenizer.from_file(path)
         self.added = re.compile("|".join(re.escape(t.content) for t in self.library.get_added_tokens_decoder().values())
                                 or r"(?!)")
-        vocab = self.library.get_vocab()
-        self.bytes_of = np.zeros(max(vocab.values()) + 1, np.int64)
-        for token, i in vocab.items():
-            self.bytes_of[i] = len(token)  # a token is spelt with one character a byte
+        self.symbol_of = dict(enumerate(byte_symbols())) | {ord(BETWEEN): BETWEEN}
         self.known: dict[str, bytes] = {}
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Merge each word by the library's own model."""
+        spelt = BETWEEN.join(words).encode().decode("latin-1").translate(self.symbol_of).split(BETWEEN)
+        return (array("I", [t.id for t in found]).tobytes() for found in map(self.library.model.tokenize, spelt))
+
     def learn(self, chunks: set[str]) -> None:
-        """Encode new chunks in one text, a line each, and cut its ids where the lines' bytes end."""
+        """Make sure that ``known`` holds the ids of ``chunks``; words that new ones share are merged once."""
         if len(self.known) > REMEMBERED_CHUNKS:
             self.known.clear()
-        if "\n" not in self.known:
-            self.known["\n"] = self.encode_whole(["\n"])[0]
-        if new := [*chunks.difference(self.known)]:
-            ids = self.encode_whole(["\n".join(new)])[0]
-            token_ends = np.cumsum(self.bytes_of[np.frombuffer(ids, "<u4")])
-            ends = np.cumsum([len(c.encode()) + 1 for c in new]) - 1
-            after = 4 * np.searchsorted(token_ends, ends, "right")
-            first = [0, *(after[:-1] + len(self.known["\n"])).tolist()]
-            self.known.update((c, ids[a:b]) for c, a, b in zip(new, first, after.tolist(), strict=True))
+        new = [*chunks.difference(self.known)]
+        words = [WORD.findall(c) for c in new]
+        missing = [*{w for found in words for w in found}.difference(self.known)]
+        self.known.update(zip(missing, self.encode_words(missing)))
+        self.known.update((c, b"".join(map(self.known.__getitem__, found)))
+                          for c, found in zip(new, words, strict=True) if len(found) > 1)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         simple = [not (SETTLED.search(t) or self.added.search(t) or "  " in t or "\n\n" in t or " \n" in t or "\t" in t
@@ -86,6 +91,12 @@ class ChunkEncoder:
         return [next(whole) if chunks is None else b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> ChunkEncoder:
+    """One encoder for all tasks of a Python worker, so that they share what it has learnt."""
+    return ChunkEncoder(path)
+
+
 def write_tokens(documents: DataFrame, folder: str, tokenizer: str, end_id: int, id_col: str = "doc_id",
                  text_col: str = "text", vocabulary: int = 1 << 16) -> DataFrame:
     """Encode ``documents`` in id order into ``folder``; returns the manifest.
@@ -97,7 +108,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str, end_id: int,
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = ChunkEncoder(tokenizer)
+        encode = worker_encoder(tokenizer)
         fs, path = open_folder(folder)
         end = np.array([end_id], dtype).tobytes()
         out, name, ids, ends, total = None, None, [], [], 0
