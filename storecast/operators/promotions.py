@@ -117,6 +117,30 @@ def store_day_promotions(store_days: DataFrame, promotions: DataFrame) -> DataFr
     return match_on_date(store_days, promotion_days(promotions), "ds")
 
 
+def surrounding_days(promotions: DataFrame) -> DataFrame:
+    """``(promo_id, platform, ds, phase)`` for each valid promotion's days and as many before and after it."""
+    days = F.sequence(F.date_sub("start_date", F.col("n_days")), F.date_add("end_date", F.col("n_days")))
+    phase = F.when(F.col("ds") < F.col("start_date"), "before").when(F.col("ds") > F.col("end_date"), "after")
+    return promotions.where("is_valid").select("*", F.explode(days).alias("ds")).select(
+        "promo_id", "platform", "ds", phase.otherwise("during").alias("phase"))
+
+
+def promotion_phases(store_days: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Days with sales and their mean total before, during and after each promotion.
+
+    One row per promotion and store with sales during it.  Days without sales
+    count in no mean, and a phase without any has a null mean.
+    """
+    phases = ("before", "during", "after")
+    counts = [F.count_if(F.col("phase") == p).alias(f"{p}_days") for p in phases]
+    sums = [F.sum(F.when(F.col("phase") == p, F.col("total"))).cast("double").alias(f"_{p}") for p in phases]
+    found = match_on_date(store_days, surrounding_days(promotions), "ds").groupBy(
+        "promo_id", "store_key", "platform").agg(*counts, *sums)
+    return found.where("during_days > 0").select(
+        "promo_id", "store_key", "platform", *(f"{p}_days" for p in phases),
+        *(F.try_divide(f"_{p}", f"{p}_days").alias(f"{p}_avg") for p in phases))
+
+
 def promotion_summary(store_days: DataFrame, promotions: DataFrame) -> DataFrame:
     """Per promotion: matching tickets, distinct stores and their total; zeros when none."""
     m = store_day_promotions(store_days, promotions)

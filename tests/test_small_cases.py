@@ -93,3 +93,19 @@ def test_weekday_profile_uses_training_days_and_iso_weekdays(spark, case_dir):
     from storecast.plans.baselines import reports as baselines
     # Store 7 has two days, so only 2023-03-01 (a Wednesday) is training; store 2 has none.
     assert rows(baselines.store_weekday_profile(spark, case_dir)) == [(7, 3, "Wednesday", 1, 15.0)]
+
+
+def test_sales_around_promotions(spark, case_dir):
+    # Promotions 2 and 3 last two days: nothing before, store 7 has no day after.
+    # Promotion 4 is one day; store 2 sells on that day alone.
+    assert rows(promos.promotion_before_during_after(spark, case_dir)) == [
+        (2, 7, "DD", 0, 2, 0, None, 7.5, None), (3, 7, "DD", 0, 2, 0, None, 7.5, None),
+        (4, 2, "Other", 0, 1, 0, None, -3.0, None)]
+
+
+def test_means_before_and_after_a_promotion(spark, tmp_path):
+    days = [("2023-03-01", 50), ("2023-03-03", 10), ("2023-03-05", 30), ("2023-03-06", 6), ("2023-03-07", 2),
+            ("2023-03-08", 9), ("2023-03-09", 70)]
+    sales_rows = [sale(i, day, 7, amount) for i, (day, amount) in enumerate(days)]
+    folder = write_tables(str(tmp_path), sales_rows, [], [promo(1, "3/4/2023", "3/6/2023", "DD")])
+    assert rows(promos.promotion_before_during_after(spark, folder)) == [(1, 7, "DD", 2, 2, 3, 30.0, 18.0, 27.0)]
