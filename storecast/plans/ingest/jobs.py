@@ -21,6 +21,7 @@ from storecast.operators.tables import merge_new_ids, read_snapshot, write_snaps
 from storecast.plans import inputs
 from storecast.session import scratch_path
 from storecast.sources import read_pos_sales
+from storecast.sources.csv import typed_sales_lines
 
 SALES_COLUMNS = ("line_id", "business_date", "store_key", "net_sales_usd", "loaded_at")
 
@@ -59,6 +60,23 @@ def rejected_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.rejected_sales(read_pos_sales(spark, data_dir))
 
 
+def sales_csv_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store-days whose sales count or total differ between the original sales files and the feed.
+
+    ``sales_csv`` holds the files' lines.  Both sides are summed to store-days
+    before they meet; a side without sales on a day counts as 0.
+    """
+    files = typed_sales_lines(spark.read.parquet(f"{data_dir}/sales_csv.parquet"))
+    sides = [P.store_day_totals(rows).select("store_key", "ds", F.col("n_rows").alias(f"{side}_rows"),
+                                             F.col("total").alias(f"{side}_sales"))
+             for side, rows in (("csv", files), ("feed", inputs.sales_rows(spark, data_dir)))]
+    both = sides[0].join(sides[1], ["store_key", "ds"], "full").na.fill(0)
+    money = [F.coalesce(c, F.lit(0)).cast(S.MONEY_TOTAL).alias(c) for c in ("csv_sales", "feed_sales")]
+    return both.select("store_key", "ds", "csv_rows", "feed_rows", *money).withColumn(
+        "difference", (F.col("csv_sales") - F.col("feed_sales")).cast(S.MONEY_TOTAL)).where(
+        "csv_rows != feed_rows or difference != 0")
+
+
 def ingest_store_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current store dimension, one record per store, written as a snapshot."""
     out_dir = out_dir or scratch_path(spark, "store-dimension")

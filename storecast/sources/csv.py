@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storecast.functions.dates import parse_business_date
 from storecast.session import sized_broadcast
 from storecast.sources.tables import POS_SALES_SCHEMA, PROMO_PERIODS_SCHEMA
 
@@ -90,6 +91,30 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def typed_sales_lines(lines: DataFrame) -> DataFrame:
+    """Sales of files kept as a table of lines: ``line_no``, ``business_date``, ``store_key``, ``net_sales_usd``.
+
+    A line counts if it has exactly three fields, each empty or readable: a real
+    day, a whole number and an amount of at most four decimals.  Headers and
+    other lines are left out; equal lines are separate sales.
+    """
+    names = list(SALES_CSV_COLUMNS.values())
+    fields = F.from_csv("line", ", ".join(f"{n} string" for n in (*names, "_unread")),
+                        {"escape": '"', "columnNameOfCorruptRecord": "_unread"})
+    read = lines.where("line != ''").select("line_no", fields.alias("f")).where("f._unread is null").select(
+        "line_no", *(F.nullif(F.col(f"f.{n}"), F.lit("")).alias(n) for n in names))
+    types = {f.name: f.dataType for f in POS_SALES_SCHEMA.fields}
+    typed = {
+        "business_date": parse_business_date("business_date"),
+        "store_key": F.when(F.col("store_key").rlike(r"^[+-]?[0-9]+$"), F.col("store_key").try_cast(types["store_key"])),
+        "net_sales_usd": F.when(F.col("net_sales_usd").rlike(r"^[+-]?([0-9]+(\.[0-9]{0,4})?|\.[0-9]{1,4})$"),
+                                F.col("net_sales_usd").try_cast(types["net_sales_usd"])),
+    }
+    readable = [F.col(n).isNull() | c.isNotNull() for n, c in typed.items()]
+    return read.where(readable[0] & readable[1] & readable[2]).select(
+        "line_no", *(c.alias(n) for n, c in typed.items()))
+
+
 def read_stores_csv(spark: SparkSession, path: str) -> DataFrame:
     """Store CSV as store master records; a later row of a key is newer."""
     df = _with_file_order(_rename(_read_text_csv(spark, path), STORE_CSV_COLUMNS))
