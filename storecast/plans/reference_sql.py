@@ -1,7 +1,7 @@
 """Access to the reference SQL kept beside each plan module.
 
 Each ``<name>.sql`` file is a standalone query over views named ``pos_sales``,
-``store_master`` and ``promo_periods``.  It states what the plan of the same
+``store_master``, ``promo_periods`` and ``sales_csv``.  It states what the plan of the same
 name returns and serves as an independent check of it.
 """
 

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("pos_sales", "store_master", "promo_periods")
+TABLES = ("pos_sales", "store_master", "promo_periods", "sales_csv")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
