@@ -5,17 +5,19 @@ and of repeated word triples) are transformed to a common scale.  For every pair
 of language and source their centre and covariance are estimated robustly, by
 the minimum covariance determinant: concentration steps re-estimate both from the
 three quarters of the documents that are closest to the last estimate, so that
-junk doesn't widen the norm that it is judged by.  A document is rejected if its
-squared Mahalanobis distance is over the chi-square quantile ``QUANTILE``.
+junk doesn't widen the norm that it is judged by.  A pair with under
+``SMALLEST_GROUP`` documents says too little about its norm, so its documents are
+judged by the estimate of all documents of their language, or of all documents if
+that is small too.  A document is rejected if its squared Mahalanobis distance is
+over the chi-square quantile ``QUANTILE``.
 
 All of it is DataFrame expressions and grouped aggregates.  A group's estimate is
 a handful of sums, so a source with a large share of the documents needs no task
 of its own.
 
 Defined results: null and empty texts have no words and fail the base rules;
-documents of a group with under ``SMALLEST_GROUP`` members that pass the base
-rules are kept; null languages and sources are groups like others; every row
-gives a row.
+every document that passes them has a distance; null languages and sources are
+groups like others; every row gives a row.
 """
 
 from __future__ import annotations
@@ -146,12 +148,27 @@ def _with_distance(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataF
     return rows.join(small, same).select(*rows.columns, _distance().alias("distance"))
 
 
-def robust_estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Centre ``m_i`` and factor ``l_i_j`` of the features ``x_i`` in every group with enough rows."""
+def _in_all_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The features of each row, once for its group and once for every wider one.
+
+    ``level`` is the number of keys that a wider group leaves out, from the last; they are null.
+    """
+    groups = [F.struct(F.lit(level).alias("level"), *(
+        F.when(F.lit(i < len(keys) - level), F.col(k)).alias(k) for i, k in enumerate(keys))) for level in range(len(keys) + 1)]
+    return rows.select(F.explode(F.array(*groups)).alias("group"), *(f"x_{i}" for i in range(len(FEATURES)))).select(
+        "group.*", *(f"x_{i}" for i in range(len(FEATURES))))
+
+
+def robust_estimates(documents: DataFrame, group_keys: list[str]) -> DataFrame:
+    """Centre ``m_i`` and factor ``l_i_j`` of the features ``x_i`` in every group with enough rows.
+
+    Wider groups have estimates too, told apart by ``level``; that of all rows is always there.
+    """
     p = range(len(FEATURES))
+    rows, keys = _in_all_groups(documents, group_keys), ["level", *group_keys]
     medians = rows.groupBy(*keys).agg(
         F.count("*").alias("members"), *(F.percentile_approx(f"x_{i}", 0.5, 1000).alias(f"m_{i}") for i in p)
-    ).where(F.col("members") >= SMALLEST_GROUP)
+    ).where((F.col("members") >= SMALLEST_GROUP) | (F.col("level") == len(group_keys)))
     groups = _factors(medians.select("*", *(F.lit(0.0).alias(f"c_{i}_{j}") for i in p for j in range(i + 1))), 1.0).checkpoint()
     scale = SUBSET / chi_square_share(chi_square_quantile(SUBSET, len(FEATURES)), len(FEATURES) + 2)
     moments = [F.avg(f"x_{i}").alias(f"m_{i}") for i in p] + [
@@ -166,23 +183,32 @@ def robust_estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
     return groups
 
 
+def _with_estimate(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the estimate of the narrowest group of each row that has one."""
+    columns, estimate = rows.columns, [c for c in groups.columns if c[:2] in ("m_", "l_")]
+    for level in range(len(keys) + 1):
+        shared = keys[:len(keys) - level]
+        wide = groups.where(F.col("level") == level).select(
+            *(F.col(k).alias(f"of_{level}_{k}") for k in shared), F.struct(*estimate).alias(f"estimate_{level}"))
+        same = [F.col(k).eqNullSafe(F.col(f"of_{level}_{k}")) for k in shared] or F.lit(True)
+        rows = rows.join(sized_broadcast(wide, MAX_BROADCAST_GROUPS), same, "left")
+    found = F.coalesce(*(f"estimate_{level}" for level in range(len(keys) + 1)))
+    return rows.select(*columns, found.alias("estimate")).select(*columns, "estimate.*")
+
+
 def judge(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           group_cols: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """Statistics of every document, ``base_failed``, ``distance`` and ``kept``.
 
     Estimates come from all documents that pass the base rules.  ``distance`` is
-    null for those that fail them and for small groups.
+    null for those that fail them.
     """
     keys = [f"group_{i}" for i in range(len(group_cols))]
     counted = text_statistics(documents, id_col, text_col, group_cols).withColumn("base_failed", base_failed())
     measured = counted.select("*", *(x.alias(f"x_{i}") for i, x in enumerate(features()))).checkpoint()
-    passed = measured.where("not base_failed")
-    groups = robust_estimates(passed, keys)
-    known = _with_distance(passed, groups, keys)
-    alone = passed.join(sized_broadcast(groups.select(*(F.col(k).alias(f"of_{k}") for k in keys)), MAX_BROADCAST_GROUPS),
-                        [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys], "left_anti")
-    rest = alone.union(measured.where("base_failed")).withColumn("distance", F.lit(None).cast("double"))
+    groups = robust_estimates(measured.where("not base_failed"), keys)
+    known = _with_estimate(measured, groups, keys).withColumn("distance", F.when(~F.col("base_failed"), _distance()))
     limit = chi_square_quantile(QUANTILE, len(FEATURES))
-    return known.union(rest).select(
+    return known.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        "distance", (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit)).alias("kept"))
+        "distance", (~F.col("base_failed") & (F.col("distance") <= limit)).alias("kept"))
