@@ -36,8 +36,11 @@ MIN_WORDS = 50
 MAX_REPEATED = 0.5
 FEATURES = ("word_length", "symbol_share", "line_share", "repeat_share")
 # Least standard deviation of each feature.  Most clean texts have none of the
-# last three, and then any trace would be infinitely far from the norm.
-LEAST_SPREAD = (0.08, 0.03, 0.1, 0.1)
+# last three, and then any trace would be infinitely far from the norm.  Each is a
+# third of how far labelled clean texts stray from the median of their language,
+# so that rare but clean ones pass.  Those have no symbols at all; 0.01 lets
+# through a text with one symbol for every twenty letters.
+LEAST_SPREAD = (0.07, 0.01, 0.1, 0.08)
 SUBSET = 0.75
 STEPS = 5
 QUANTILE = 0.99999
