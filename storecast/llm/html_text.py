@@ -10,7 +10,11 @@ own; if one has content, regions outside of them don't count.
 
 Left out whatever their ratio: scripts, styles, the page head, menus, headers,
 footers, sidebars, forms, hidden parts, and elements whose class, id or role
-names an advert, a notice, comments and the like.
+names an advert, a notice, comments and the like.  Layouts wrap whole pages in
+forms or in elements named after their sidebar, so ``main`` and ``article`` count
+inside of those too.  An ``article`` in a named element may also be a teaser or a
+comment: it is left out if its own name says so, and else is a region like others.
+The head ends where content of the body starts, with or without its end tag.
 
 Defined results: a null or empty page has the empty text; a page that breaks off
 gives the text up to there; nothing is capped.
@@ -33,7 +37,9 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 DROPPED = frozenset("head title script style noscript template svg math canvas iframe object nav header footer aside "
-                    "menu form button select textarea dialog".split())
+                    "menu button select textarea dialog".split())
+# Elements and void elements that don't end the page head.
+IN_HEAD = frozenset("html head title base link meta script style noscript template".split())
 REGIONS = frozenset("article main section div td body".split())
 # Elements that are never left out for their class or id.
 WHOLE_PAGE = frozenset("html body main article".split())
@@ -44,6 +50,14 @@ MARKS = frozenset(
     "recommended share sharing social cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe "
     "subscription signup login search toolbar pagination pager comment comments disqus respond copyright".split())
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Whether and why text is left out; an article or main can stand in a form or a named element.
+KEPT, IN_FORM, IN_NAMED, GONE = range(4)
+
+
+def has_mark(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a class, id or role names what isn't part of an article."""
+    return any(name in ("class", "id", "role") and value and not MARKS.isdisjoint(map(str.lower, WORDS.findall(value)))
+               for name, value in attrs)
 
 
 class LineParser(HTMLParser):
@@ -52,8 +66,9 @@ class LineParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
-        self.marked: set[int] = set()  # regions within article or main
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, left out, region
+        self.undivided: set[int] = set()  # regions within article or main
+        self.marked: set[int] = set()  # those of them that go before other regions
+        self.open: list[tuple[str, int, int]] = [("", KEPT, 0)]  # tag, left out, region
         self.regions = 0
         self.pieces: list[str] = []
         self.tags = 0
@@ -65,35 +80,40 @@ class LineParser(HTMLParser):
             self.tags = 0
         self.pieces.clear()
 
-    def is_marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         if tag in DROPPED:
-            return True
+            return GONE
         if tag in WHOLE_PAGE:
-            return False
-        for name, value in attrs:
-            if name in ("class", "id", "role") and value and not MARKS.isdisjoint(map(str.lower, WORDS.findall(value))):
-                return True
-            if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
-        return False
+            return KEPT
+        if any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs):
+            return GONE
+        return IN_NAMED if has_mark(attrs) else IN_FORM if tag == "form" else KEPT
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag in VOID:
             return
         if tag not in INLINE and self.open[-1][0] == "p":
             self.open.pop()
-        _, dropped, region = self.open[-1]
-        leaves_out = dropped or self.is_marked(tag, attrs)
-        if tag in REGIONS and region not in self.marked:
+        _, left_out, region = self.open[-1]
+        starts = tag in ("article", "main") and region not in self.undivided and left_out < GONE
+        goes_first = starts and (tag == "main" or left_out < IN_NAMED)
+        if goes_first or starts and not has_mark(attrs):
+            left_out = KEPT
+        left_out = max(left_out, self.left_out(tag, attrs))
+        if tag in REGIONS and region not in self.undivided:
             self.regions += 1
             region = self.regions
-            if tag in ("article", "main"):
+            if starts:
+                self.undivided.add(region)
+            if goes_first:
                 self.marked.add(region)
-        if tag == "p" or tag in REGIONS or leaves_out:
-            self.open.append((tag, leaves_out, region))
+        if tag == "p" or tag in REGIONS or left_out:
+            self.open.append((tag, left_out, region))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -105,7 +125,9 @@ class LineParser(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][1]:
+        if self.open[-1][0] == "head" and data.strip():
+            self.open.pop()
+        if self.open[-1][1] == KEPT:
             self.pieces.append(data)
 
 
