@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.llm import (bpe, decontamination, html_text, language, quality, secrets, simhash, token_counts,
-                           token_files, warc)
+                           token_files, toxicity, vector_clusters, warc)
 from storecast.session import scratch_path
 
 LOWER_CASE_BPE = "word_bpe_49k.json"
@@ -22,6 +22,7 @@ BYTE_BPE = "byte_bpe_50k.json"
 PIECE_BPE = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 CONTEXT_TOKENS = 4096
+TOXIC_SCORE = 0.3
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -124,3 +125,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train(documents.where(~held_out()))
     return documents.select("doc_id", held_out().alias("held_out"), language.identify("text", model).alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that saw the labels of three quarters of them."""
+    documents = _table(spark, data_dir, "documents")
+    kept_back = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.train(documents, _table(spark, data_dir, "labels").where(~kept_back))
+    scored = documents.select("doc_id", kept_back.alias("held_out"), toxicity.toxicity("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest of 40 centroids to every 64-dimensional embedding, with the spread of each cluster and of all."""
+    return vector_clusters.cluster(_table(spark, data_dir, "embeddings"), dimensions=64, clusters=40, rounds=5)
