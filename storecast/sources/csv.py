@@ -10,7 +10,10 @@ window over the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storecast.functions.dates import parse_business_date
@@ -91,28 +94,50 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def typed_sales_lines(lines: DataFrame) -> DataFrame:
-    """Sales of files kept as a table of lines: ``line_no``, ``business_date``, ``store_key``, ``net_sales_usd``.
+def _whole_number(c: Column) -> Column:
+    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("long"))
+
+
+def _decimal(c: Column) -> Column:
+    """A number with at most four decimals."""
+    return F.when(c.rlike(r"^[+-]?([0-9]+(\.[0-9]{0,4})?|\.[0-9]{1,4})$"), c.try_cast("decimal(18,4)"))
+
+
+def _fraction(c: Column) -> Column:
+    return F.when(c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), c.try_cast("double"))
+
+
+# How a field's text is read, by column; other columns stay text.
+FIELD_READERS = {"business_date": parse_business_date, "store_key": _whole_number, "net_sales_usd": _decimal,
+                 "cash_amount": _decimal, "percentage": _fraction}
 
-    A line counts if it has exactly three fields, each empty or readable: a real
-    day, a whole number and an amount of at most four decimals.  Headers and
-    other lines are left out; equal lines are separate sales.
+
+def typed_lines(lines: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Files kept as a table of lines: ``line_no``, ``line``, ``readable`` and the typed ``columns``.
+
+    ``columns`` maps the header names, in file order, to column names.  A line is
+    readable if it has exactly these fields and each is empty or can be read as its
+    column's type.  The files' header lines are left out; equal lines stay separate.
     """
-    names = list(SALES_CSV_COLUMNS.values())
+    names = list(columns.values())
     fields = F.from_csv("line", ", ".join(f"{n} string" for n in (*names, "_unread")),
                         {"escape": '"', "columnNameOfCorruptRecord": "_unread"})
-    read = lines.where("line != ''").select("line_no", fields.alias("f")).where("f._unread is null").select(
-        "line_no", *(F.nullif(F.col(f"f.{n}"), F.lit("")).alias(n) for n in names))
-    types = {f.name: f.dataType for f in POS_SALES_SCHEMA.fields}
-    typed = {
-        "business_date": parse_business_date("business_date"),
-        "store_key": F.when(F.col("store_key").rlike(r"^[+-]?[0-9]+$"), F.col("store_key").try_cast(types["store_key"])),
-        "net_sales_usd": F.when(F.col("net_sales_usd").rlike(r"^[+-]?([0-9]+(\.[0-9]{0,4})?|\.[0-9]{1,4})$"),
-                                F.col("net_sales_usd").try_cast(types["net_sales_usd"])),
-    }
-    readable = [F.col(n).isNull() | c.isNotNull() for n, c in typed.items()]
-    return read.where(readable[0] & readable[1] & readable[2]).select(
-        "line_no", *(c.alias(n) for n, c in typed.items()))
+    split = lines.select("line_no", "line", F.when(F.col("line") != "", fields).alias("f"))
+    is_header = reduce(and_, (F.col(f"f.{n}") == header for header, n in columns.items()))
+    text = split.where(~F.coalesce(is_header, F.lit(False))).select(
+        "line_no", "line", (F.col("f").isNotNull() & F.col("f._unread").isNull()).alias("whole"),
+        *(F.nullif(F.col(f"f.{n}"), F.lit("")).alias(n) for n in names))
+    typed = {n: FIELD_READERS.get(n, lambda c: c)(F.col(n)) for n in names}
+    readable = reduce(and_, (F.col(n).isNull() | c.isNotNull() for n, c in typed.items()), F.col("whole"))
+    return text.select("line_no", "line", readable.alias("readable"), *(c.alias(n) for n, c in typed.items()))
+
+
+def typed_sales_lines(lines: DataFrame) -> DataFrame:
+    """Sales of files kept as a table of lines: ``line_no``, ``business_date``, ``store_key``, ``net_sales_usd``.
+
+    Headers and unreadable lines are left out; equal lines are separate sales.
+    """
+    return typed_lines(lines, SALES_CSV_COLUMNS).where("readable").drop("line", "readable")
 
 
 def read_stores_csv(spark: SparkSession, path: str) -> DataFrame:
