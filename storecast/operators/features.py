@@ -5,10 +5,12 @@ The forecast model is additive:
     yhat = y_scale * (k*t + m + sum_j delta_j * max(t - s_j, 0) + x . beta)
 
 ``t`` is time scaled to [0, 1] over the fitted days, ``s_j`` the changepoints
-and ``x`` a fixed-layout feature vector: 20 yearly terms, 6 weekly terms, one
-0/1 indicator per holiday name and the 0/1 ``is_holiday`` regressor.  All
-features are column expressions, so they are computed where the rows are and
-the same definitions serve fitting and scoring.
+and ``x`` a feature vector laid out by the model's settings: 20 yearly terms, 6
+weekly terms, one 0/1 indicator per holiday name and one value per named
+regressor.  A regressor is any numeric column that the rows bring, known for
+future dates too; the default is the 0/1 ``is_holiday``.  All features are column
+expressions, so they are computed where the rows are and the same definitions
+serve fitting and scoring.
 """
 
 from __future__ import annotations
@@ -23,6 +25,14 @@ from pyspark.sql import functions as F
 from storecast.operators.calendar import holiday_names
 
 
+@dataclass(frozen=True)
+class Regressor:
+    """A further column of the series that the model gives an effect, with that effect's prior scale."""
+
+    name: str
+    prior_scale: float = 10.0
+
+
 @dataclass(frozen=True)
 class ModelSpec:
     """Model settings; the defaults are those of the published additive model."""
@@ -33,7 +43,7 @@ class ModelSpec:
     trend_prior_scale: float = 5.0
     seasonality_prior_scale: float = 10.0
     holidays_prior_scale: float = 10.0
-    regressor_prior_scale: float = 10.0
+    regressors: tuple[Regressor, ...] = (Regressor("is_holiday"),)
     sigma_prior_scale: float = 0.5
     yearly_period: float = 365.25
     yearly_order: int = 10
@@ -41,7 +51,7 @@ class ModelSpec:
     weekly_order: int = 3
     yearly: bool | None = None  # None: chosen from the series' span
     weekly: bool | None = None  # None: chosen from span and spacing
-    holidays: bool = True       # named holiday effects and the is_holiday regressor
+    holidays: bool = True       # named holiday effects
     interval_width: float = 0.8
 
     @property
@@ -56,15 +66,22 @@ class ModelSpec:
     def holiday_names(self) -> list[str]:
         return holiday_names()
 
+    @property
+    def feature_names(self) -> list[str]:
+        """Names of the feature vector's terms, in layout order."""
+        waves = [f"{kind}_{wave}_{i}" for kind, order in (("yearly", self.yearly_order), ("weekly", self.weekly_order))
+                 for i in range(1, order + 1) for wave in ("sin", "cos")]
+        return waves + self.holiday_names + [r.name for r in self.regressors]
+
     @property
     def n_features(self) -> int:
-        return self.n_yearly + self.n_weekly + len(self.holiday_names) + 1
+        return len(self.feature_names)
 
     def blocks(self) -> dict[str, tuple[int, int]]:
         """0-based ``(start, length)`` of each component in the feature vector."""
         y, w, h = self.n_yearly, self.n_weekly, len(self.holiday_names)
         return {"yearly": (0, y), "weekly": (y, w), "holidays": (y + w, h),
-                "extra_regressors": (y + w + h, 1)}
+                "extra_regressors": (y + w + h, len(self.regressors))}
 
 
 def epoch_days(ds: Column | str) -> Column:
@@ -97,11 +114,10 @@ def holiday_indicator_terms(holidays: Column | str, spec: ModelSpec = ModelSpec(
     return [F.array_contains(h, name).cast("double") for name in spec.holiday_names]
 
 
-def feature_terms(spec: ModelSpec = ModelSpec(), ds: str = "ds", holidays: str = "holidays",
-                  is_holiday: str = "is_holiday") -> list[Column]:
+def feature_terms(spec: ModelSpec = ModelSpec(), ds: str = "ds", holidays: str = "holidays") -> list[Column]:
     """The feature vector's terms, in layout order."""
-    return (yearly_terms(ds, spec) + weekly_terms(ds, spec)
-            + holiday_indicator_terms(holidays, spec) + [F.col(is_holiday).cast("double")])
+    return (yearly_terms(ds, spec) + weekly_terms(ds, spec) + holiday_indicator_terms(holidays, spec)
+            + [F.col(r.name).cast("double") for r in spec.regressors])
 
 
 def with_feature_vector(df: DataFrame, spec: ModelSpec = ModelSpec(), out: str = "x") -> DataFrame:

@@ -22,8 +22,8 @@ def exact_median(c: Column | str) -> Column:
 
 
 def error_metrics(pairs: DataFrame, keys: Sequence[str], zeros: str = "skip",
-                  y: str = "y", yhat: str = "yhat") -> DataFrame:
-    """Per series: ``n_pairs, n_scored, mape, mdape, mse, rmse``.
+                  y: str = "y", yhat: str = "yhat", further: Sequence[Column] = ()) -> DataFrame:
+    """Per series: ``n_pairs, n_scored, mape, mdape, mse, rmse`` and the ``further`` aggregates.
 
     ``n_scored`` counts the pairs that enter the percentage errors.
     """
@@ -34,7 +34,7 @@ def error_metrics(pairs: DataFrame, keys: Sequence[str], zeros: str = "skip",
         F.count("_ape").alias("n_scored"),
         F.avg("_ape").alias("mape"),
         exact_median("_ape").alias("mdape"),
-        F.avg(squared_error(y, yhat)).alias("mse"))
+        F.avg(squared_error(y, yhat)).alias("mse"), *further)
     return out.withColumn("rmse", F.sqrt("mse"))
 
 

@@ -70,9 +70,11 @@ def changepoint_rows(n: int, spec: ModelSpec) -> np.ndarray:
     return np.round(np.arange(1, s + 1) * (h - 1) / s).astype(int)
 
 
-def lasso_path_solve(q: np.ndarray, b: np.ndarray, lam: float, max_steps: int = 500) -> np.ndarray:
+def lasso_path_solve(q: np.ndarray, b: np.ndarray, lam: float, max_steps: int = 500) -> tuple[np.ndarray, bool]:
     """Exactly minimize ``0.5 x'Qx - b'x + lam * |x|_1`` for positive definite ``Q``.
 
+    Returns the solution and whether ``lam`` was reached within ``max_steps``.
+
     Follows the piecewise-linear solution path (homotopy) from the penalty at
     which the first coefficient enters down to ``lam``; each step solves one
     small linear system on the active set.
@@ -81,10 +83,10 @@ def lasso_path_solve(q: np.ndarray, b: np.ndarray, lam: float, max_steps: int =
     x = np.zeros(p)
     c = b.astype(float).copy()           # correlations b - Qx
     if p == 0:
-        return x
+        return x, True
     level = float(np.max(np.abs(c)))
     if level <= lam:
-        return x
+        return x, True
     active = [int(np.argmax(np.abs(c)))]
     signs = np.zeros(p)
     signs[active[0]] = np.sign(c[active[0]])
@@ -116,7 +118,7 @@ def lasso_path_solve(q: np.ndarray, b: np.ndarray, lam: float, max_steps: int =
         c -= step * a
         level -= step
         if kind is None:
-            break
+            return x, True
         if kind == "join":
             active.append(event)
             signs[event] = np.sign(c[event]) or 1.0
@@ -127,15 +129,15 @@ def lasso_path_solve(q: np.ndarray, b: np.ndarray, lam: float, max_steps: int =
             if not active:
                 level_new = float(np.max(np.abs(c)))
                 if level_new <= lam:
-                    break
+                    return x, True
                 j = int(np.argmax(np.abs(c)))
                 active = [j]
                 signs[j] = np.sign(c[j])
                 level = level_new
-    return x
+    return x, False
 
 
-def _penalized_solve(q: np.ndarray, b: np.ndarray, l1: np.ndarray) -> np.ndarray:
+def _penalized_solve(q: np.ndarray, b: np.ndarray, l1: np.ndarray) -> tuple[np.ndarray, bool]:
     """Minimize ``0.5 x'Qx - b'x + sum(l1 * |x|)`` where ``l1`` is one value on its support.
 
     Coefficients without an L1 term are eliminated exactly (Schur complement),
@@ -144,7 +146,7 @@ def _penalized_solve(q: np.ndarray, b: np.ndarray, l1: np.ndarray) -> np.ndarray
     pen = np.flatnonzero(l1 > 0)
     rest = np.flatnonzero(l1 <= 0)
     if pen.size == 0:
-        return np.linalg.solve(q, b)
+        return np.linalg.solve(q, b), True
     q_rr = q[np.ix_(rest, rest)]
     q_rp = q[np.ix_(rest, pen)]
     w = np.linalg.solve(q_rr, np.column_stack([q_rp, b[rest]]))
@@ -152,19 +154,22 @@ def _penalized_solve(q: np.ndarray, b: np.ndarray, l1: np.ndarray) -> np.ndarray
     q_red = 0.5 * (q_red + q_red.T) + np.eye(pen.size) * 1e-12 * np.trace(q_red)
     b_red = b[pen] - q_rp.T @ w[:, -1]
     x = np.zeros(b.size)
-    x[pen] = lasso_path_solve(q_red, b_red, float(l1[pen][0]))
+    x[pen], done = lasso_path_solve(q_red, b_red, float(l1[pen][0]))
     x[rest] = np.linalg.solve(q_rr, b[rest] - q_rp @ x[pen])
-    return x
+    return x, done
 
 
-def fit_series(days: np.ndarray, y: np.ndarray, x: np.ndarray,
-               spec: ModelSpec = ModelSpec()) -> dict:
-    """Fit one series given epoch days, actuals and feature rows (any order)."""
+def fit_series(days: np.ndarray, y: np.ndarray, x: np.ndarray, spec: ModelSpec = ModelSpec(),
+               gram: np.ndarray | None = None) -> dict:
+    """Fit one series given epoch days, actuals and feature rows (any order).
+
+    ``gram`` may hold ``x.T @ x`` if the caller has it already.
+    """
     order = np.argsort(days, kind="stable")
     days, y, x = days[order].astype(float), y[order].astype(float), x[order]
     n = len(days)
-    base = {"n_obs": n, "first_ds": None, "last_ds": None, "y_scale": None, "k": None,
-            "m": None, "changepoints": None, "delta": None, "beta": None, "sigma": None,
+    base = {"n_obs": n, "first_ds": int(days[0]) if n else None, "last_ds": int(days[-1]) if n else None, "y_scale": None,
+            "k": None, "m": None, "changepoints": None, "delta": None, "beta": None, "sigma": None,
             "yearly": None, "weekly": None}
     if n < 2:
         return {**base, "status": "too_short"}
@@ -184,28 +189,28 @@ def fit_series(days: np.ndarray, y: np.ndarray, x: np.ndarray,
     weekly = spec.weekly if spec.weekly is not None else (span >= 14 and min_gap < 7)
     mask = np.ones(spec.n_features)
     blocks = spec.blocks()
-    for name, on in (("yearly", yearly), ("weekly", weekly), ("holidays", spec.holidays),
-                     ("extra_regressors", spec.holidays)):
+    for name, on in (("yearly", yearly), ("weekly", weekly), ("holidays", spec.holidays)):
         start, length = blocks[name]
         if not on:
             mask[start:start + length] = 0.0
-    xm = x * mask[None, :]
 
-    z = np.column_stack([t, np.ones(n), a, xm])
+    trend = np.column_stack([t, np.ones(n), a])
     n_cp = cp_t.size
-    p = z.shape[1]
+    p = trend.shape[1] + len(mask)
     ridge = np.zeros(p)
     ridge[0:2] = 1.0 / spec.trend_prior_scale ** 2
     seas = np.full(spec.n_features, 1.0 / spec.seasonality_prior_scale ** 2)
     h0, hl = blocks["holidays"]
     seas[h0:h0 + hl] = 1.0 / spec.holidays_prior_scale ** 2
-    seas[blocks["extra_regressors"][0]] = 1.0 / spec.regressor_prior_scale ** 2
+    seas[blocks["extra_regressors"][0]:] = [1.0 / r.prior_scale ** 2 for r in spec.regressors]
     ridge[2 + n_cp:] = seas
     l1_unit = np.zeros(p)
     l1_unit[2:2 + n_cp] = 1.0 / spec.changepoint_prior_scale
 
-    g = z.T @ z
-    b = z.T @ ys
+    # The features' own products don't depend on the trend's scale, so they can be carried over.
+    cross = trend.T @ x * mask
+    g = np.block([[trend.T @ trend, cross], [cross.T, (x.T @ x if gram is None else gram) * np.outer(mask, mask)]])
+    b = np.concatenate([trend.T @ ys, x.T @ ys * mask])
     yy = float(ys @ ys)
     sig_term = 1.0 / (2.0 * spec.sigma_prior_scale ** 2)
 
@@ -221,14 +226,14 @@ def fit_series(days: np.ndarray, y: np.ndarray, x: np.ndarray,
     for _ in range(MAX_ROUNDS):
         # For fixed sigma, scale the objective by sigma^2: 0.5 x'(G + s2 R)x - b'x + s2 l1|x|.
         q = g + s2 * np.diag(ridge)
-        theta = _penalized_solve(q, b, s2 * l1_unit)
+        theta, solved = _penalized_solve(q, b, s2 * l1_unit)
         obj, rss = objective(theta, s2)
         # sigma step: minimise rss/(2 s2) + n ln(sigma) + sig_term s2 over s2.
         a4 = 4.0 * sig_term / 2.0
         s2_new = (np.sqrt(n * n + 4.0 * a4 * rss) - n) / (2.0 * a4)
         s2 = max(float(s2_new), _SIGMA_FLOOR ** 2)
         obj, _ = objective(theta, s2)
-        if abs(prev - obj) <= 1e-10 * max(1.0, abs(obj)):
+        if solved and abs(prev - obj) <= 1e-10 * max(1.0, abs(obj)):
             status = "ok"
             break
         prev = obj
@@ -236,7 +241,7 @@ def fit_series(days: np.ndarray, y: np.ndarray, x: np.ndarray,
         # A trend passes through so few days exactly; their own spread stands for the noise.
         s2 = max(s2, float(np.var(ys, ddof=1)))
 
-    return {**base, "status": status, "first_ds": int(first), "last_ds": int(last),
+    return {**base, "status": status,
             "y_scale": y_scale, "k": float(theta[0]), "m": float(theta[1]),
             "changepoints": [float(v) for v in cp_t],
             "delta": [float(v) for v in theta[2:2 + n_cp]],
@@ -256,42 +261,78 @@ def ship_package_by_value() -> None:
     cloudpickle.register_pickle_by_value(storecast)
 
 
-def _group_fitter(keys: Sequence[str], spec: ModelSpec):
+# Days between the past cutoffs of a series, and days of history that a cutoff needs.
+CUTOFF_STEP = 90
+CUTOFF_SPAN = 365
+
+
+def past_cutoffs(days: np.ndarray) -> list[int]:
+    """The past days, ascending, at which a series of ascending ``days`` is fitted again.
+
+    They lie ``CUTOFF_STEP`` days apart, counted back from the last day, with
+    ``CUTOFF_SPAN`` days of history and two observed days at least.
+    """
+    found = np.arange(days[-1] - CUTOFF_STEP, days[0] + CUTOFF_SPAN - 1, -CUTOFF_STEP)[::-1]
+    return [int(c) for c in found if np.searchsorted(days, c, "right") >= 2]
+
+
+def fit_cutoffs(days: np.ndarray, y: np.ndarray, x: np.ndarray, spec: ModelSpec = ModelSpec()) -> list[dict]:
+    """Fit one series up to each past cutoff and up to its last day; adds ``cutoff`` to each model.
+
+    The products of the features are added up from cutoff to cutoff, so each day
+    enters them once.
+    """
+    order = np.argsort(days, kind="stable")
+    days, y, x = days[order], y[order], x[order]
+    gram, start, models = np.zeros((x.shape[1], x.shape[1])), 0, []
+    for cutoff in [*past_cutoffs(days), int(days[-1])]:
+        end = int(np.searchsorted(days, cutoff, "right"))
+        gram = gram + x[start:end].T @ x[start:end]
+        models.append({**fit_series(days[:end], y[:end], x[:end], spec, gram), "cutoff": cutoff})
+        start = end
+    return models
+
+
+def _group_fitter(keys: Sequence[str], spec: ModelSpec, at_cutoffs: bool):
     epoch = pd.Timestamp("1970-01-01")
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         days = (pd.to_datetime(pdf["ds"]) - epoch).dt.days.to_numpy()
         x = np.stack(pdf["x"].to_numpy()) if len(pdf) else np.zeros((0, spec.n_features))
-        row = fit_series(days, pdf["y"].to_numpy(dtype=float), x, spec)
-        for k in keys:
-            row[k] = pdf[k].iloc[0]
-        for c in ("first_ds", "last_ds"):
-            if row[c] is not None:
-                row[c] = (epoch + pd.Timedelta(days=row[c])).date()
-        return pd.DataFrame([row])
+        fitter = fit_cutoffs if at_cutoffs else lambda *series: [fit_series(*series)]
+        rows = fitter(days, pdf["y"].to_numpy(dtype=float), x, spec)
+        for row in rows:
+            row |= {k: pdf[k].iloc[0] for k in keys}
+            row |= {c: (epoch + pd.Timedelta(days=row[c])).date() for c in ("first_ds", "last_ds", "cutoff") if c in row}
+        return pd.DataFrame(rows)
 
     return fit
 
 
 def fit_models(series: DataFrame, keys: Sequence[str], spec: ModelSpec = ModelSpec(),
-               partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None, at_cutoffs: bool = False) -> DataFrame:
     """Fit one model per series; returns the model table (one row per key).
 
-    ``series`` needs ``*keys, ds, y, is_holiday, holidays``.  The rows are
-    hash-partitioned on the key into a fixed number of partitions first, so
-    adaptive coalescing cannot pack every small series into one task; each
+    ``series`` needs ``*keys, ds, y, holidays`` and the model's regressors.  The
+    rows are hash-partitioned on the key into a fixed number of partitions first,
+    so adaptive coalescing cannot pack every small series into one task; each
     task then streams its groups through the Python fit.
+
+    With ``at_cutoffs`` each series is also fitted up to each of its past cutoffs,
+    and the table has one row per key and ``cutoff``.
     """
     if not keys:
         raise ValueError("fit_models needs a series key; add a constant key for one series")
     ship_package_by_value()
     n_parts = partitions or shuffle_partitions(series.sparkSession)
     # Features are built after the shuffle, which then moves only the days themselves.
-    spread = series.select(*keys, "ds", "y", "is_holiday", "holidays").repartition(n_parts, *keys)
+    spread = series.select(*keys, "ds", "y", "holidays", *(r.name for r in spec.regressors)).repartition(n_parts, *keys)
     feats = with_feature_vector(spread, spec).select(*keys, "ds", "y", "x")
-    key_fields = [f for f in series.schema.fields if f.name in keys]
-    out = feats.groupBy(*keys).applyInPandas(_group_fitter(keys, spec), model_schema(key_fields))
-    return out.select(*keys, *[f.name for f in MODEL_FIELDS])
+    key_fields = [series.schema[k] for k in keys] + [T.StructField("cutoff", T.DateType())] * at_cutoffs
+    schema = model_schema(key_fields)
+    out = feats.groupBy(*keys).applyInPandas(_group_fitter(keys, spec, at_cutoffs), schema)
+    names = F.when(F.col("beta").isNotNull(), F.array(*map(F.lit, spec.feature_names)))
+    return out.select(*schema.names, names.alias("feature_names"))
 
 
 def usable_models(models: DataFrame) -> DataFrame:

@@ -54,13 +54,14 @@ def trend_value(spec: ModelSpec) -> Column:
 
 
 def score(models: DataFrame, frame: DataFrame, keys: Sequence[str],
-          spec: ModelSpec = ModelSpec(), components: bool = False) -> DataFrame:
+          spec: ModelSpec = ModelSpec(), components: bool = False, effects: bool = False) -> DataFrame:
     """Add ``yhat``, ``yhat_lower`` and ``yhat_upper`` (and components) to ``frame``.
 
     With ``components`` the five parts ``trend, yearly, weekly, holidays,
     extra_regressors`` are added too; ``holidays`` then replaces the input's
-    holiday-name array.  ``frame`` needs ``*keys, ds, is_holiday, holidays``; rows of series
-    without a usable model are dropped.  The model table has one row per
+    holiday-name array.  With ``effects`` each regressor's part of ``yhat`` is added as
+    ``<name>_effect``.  ``frame`` needs ``*keys, ds, holidays`` and the regressors; rows of
+    series without a usable model are dropped.  The model table has one row per
     series; it is broadcast when its size allows, otherwise both sides shuffle
     on the key.
     """
@@ -79,6 +80,10 @@ def score(models: DataFrame, frame: DataFrame, keys: Sequence[str],
         parts[name] = _dot("beta", start, terms[start:start + length])
     scale = F.col("y_scale")
     scored = with_t
+    if effects:
+        start, length = blocks["extra_regressors"]
+        scored = scored.withColumns({f"{r.name}_effect": _dot("beta", start + i, [terms[start + i]]) * scale
+                                     for i, r in enumerate(spec.regressors)})
     for name in COMPONENTS:
         scored = scored.withColumn(f"_{name}", parts[name] * scale)
     yhat = sum((F.col(f"_{n}") for n in COMPONENTS[1:]), F.col("_trend"))
@@ -113,7 +118,7 @@ def holiday_effects(models: DataFrame, seen: DataFrame, keys: Sequence[str],
     start, length = spec.blocks()["holidays"]
     names = F.array(*[F.lit(n) for n in spec.holiday_names])
     usable = usable_models(models)
-    flag = F.element_at("beta", spec.blocks()["extra_regressors"][0] + 1).alias("_flag")
+    flag = F.element_at("beta", spec.feature_names.index("is_holiday") + 1).alias("_flag")
     had = seen.select(*keys, F.explode("holidays").alias("holiday")).distinct().withColumn("_had", F.lit(True))
     coefs = usable.select(*keys, "y_scale", flag,
                           F.posexplode(F.slice("beta", start + 1, length)).alias("_i", "_coef"))

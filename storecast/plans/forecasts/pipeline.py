@@ -13,7 +13,7 @@ scoring frame both read it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,10 +72,10 @@ def overall_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def fit_and_write(spark: SparkSession, fit_rows: DataFrame, keys: Sequence[str],
-                  spec: ModelSpec, model_root: str | None = None) -> DataFrame:
+                  spec: ModelSpec, model_root: str | None = None, at_cutoffs: bool = False) -> DataFrame:
     """Fit the models, write the model table as a new snapshot and return it as read back."""
     root = model_root or scratch_path(spark, "models")
-    return write_and_read_snapshot(spark, fit_models(fit_rows, keys, spec), root)
+    return write_and_read_snapshot(spark, fit_models(fit_rows, keys, spec, at_cutoffs=at_cutoffs), root)
 
 
 def horizon_frame(models: DataFrame, keys: Sequence[str], periods: int = HORIZON_DAYS,
@@ -93,12 +93,18 @@ def observed_frame(series: DataFrame, models: DataFrame, keys: Sequence[str]) ->
 
 
 def forecast(series: DataFrame, models: DataFrame, cal: DataFrame, keys: Sequence[str],
-             spec: ModelSpec, periods: int = HORIZON_DAYS, components: bool = False) -> DataFrame:
-    """Observed days plus the horizon, scored: ``*keys, ds, y, is_future, yhat, ...``."""
+             spec: ModelSpec, periods: int = HORIZON_DAYS, components: bool = False,
+             add_regressors: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Observed days plus the horizon, scored: ``*keys, ds, y, is_future, yhat, ...``.
+
+    ``add_regressors`` adds the values of the model's further regressors to dated
+    rows, past and future ones; the result then has each regressor's effect too.
+    """
     past = observed_frame(series, models, keys)
     future = horizon_frame(models, keys, periods).withColumn("y", F.lit(None).cast("double"))
-    frame = past.unionByName(future)
-    scored = score(models, with_holidays(frame, cal), keys, spec, components=components)
+    frame = with_holidays(past.unionByName(future), cal)
+    scored = score(models, add_regressors(frame) if add_regressors else frame, keys, spec, components=components,
+                   effects=add_regressors is not None)
     return scored.drop("is_holiday") if components else scored.drop("holidays", "is_holiday")
 
 

@@ -15,6 +15,7 @@ from storecast.functions.errors import abs_pct_error
 from storecast.operators import sales as SA
 from storecast.operators.features import ModelSpec
 from storecast.operators.metrics import error_metrics, pair_from_end
+from storecast.operators.model import fit_models
 from storecast.operators.scoring import COMPONENTS, holiday_effects, score
 from storecast.operators.tables import read_snapshot, write_and_read_snapshot
 from storecast.plans import inputs
@@ -24,7 +25,7 @@ from storecast.sources import read_pos_sales
 
 KEYS = ["store_key"]
 SPEC = ModelSpec()
-AS_CODED_SPEC = ModelSpec(holidays=False)
+AS_CODED_SPEC = ModelSpec(holidays=False, regressors=())
 
 
 def fit_store_models(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
@@ -33,6 +34,39 @@ def fit_store_models(spark: SparkSession, data_dir: str, model_root: str | None
     return PL.fit_and_write(spark, series, KEYS, SPEC, model_root)
 
 
+MODEL_TABLE_COLUMNS = ("store_key", "status", "n_obs", "first_ds", "last_ds", "y_scale", "k", "m", "changepoints", "delta",
+                       "feature_names", "beta", "sigma")
+
+
+def store_forecast_model_table(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
+    """One row per store of the feed with its model, stores without dated sales included.
+
+    Every refit is a new snapshot under ``model_root``; earlier ones stay, for
+    ``model_changes`` to compare.
+    """
+    series, _cal = PL.store_series(spark, data_dir)
+    stores = read_pos_sales(spark, data_dir).select("store_key").where("store_key is not null").distinct()
+    table = stores.join(fit_models(series, KEYS, SPEC), "store_key", "left").select(*MODEL_TABLE_COLUMNS)
+    table = table.na.fill({"status": "too_short", "n_obs": 0})
+    return write_and_read_snapshot(spark, table, model_root or scratch_path(spark, "store-models"))
+
+
+def model_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Coefficients that differ between two model tables: ``store_key, name, before, after``, in sales units.
+
+    A store or coefficient that only one table has is null in the other.
+    """
+    def named(models: DataFrame, value: str) -> DataFrame:
+        trend = [F.struct(F.lit(n).alias("name"), F.col(n).alias("value")) for n in ("k", "m", "sigma")]
+        bends = F.transform("delta", lambda d, i: F.struct(F.concat(F.lit("delta_"), i + 1).alias("name"), d.alias("value")))
+        effects = F.zip_with("feature_names", "beta", lambda n, b: F.struct(n.alias("name"), b.alias("value")))
+        return models.select("store_key", "y_scale", F.explode(F.concat(F.array(*trend), bends, effects)).alias("c")).select(
+            "store_key", "c.name", (F.col("c.value") * F.col("y_scale")).alias(value))
+
+    return named(earlier, "before").join(named(later, "after"), ["store_key", "name"], "full").where(
+        ~F.col("before").eqNullSafe(F.col("after")))
+
+
 def store_holiday_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and US holiday name, the fitted effect on daily sales; null if it had no such day."""
     series, _cal = PL.store_series(spark, data_dir)
@@ -167,8 +201,7 @@ def _as_coded_forecast(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     """Fit on the first 80% without holiday effects; score training dates and 90 days after."""
     series, cal = PL.store_series(spark, data_dir)
     split = PL.training_rows(series, KEYS).checkpoint(eager=True)
-    train = split.where(F.col("is_train")).withColumn("is_holiday", F.lit(0)).withColumn(
-        "holidays", F.array().cast("array<string>"))
+    train = split.where(F.col("is_train"))
     models = PL.fit_and_write(spark, train, KEYS, AS_CODED_SPEC)
     fc = PL.forecast(train, models, cal, KEYS, AS_CODED_SPEC)
     return split, fc

@@ -126,7 +126,8 @@ def test_lasso_solution_meets_optimality_conditions():
         q = a.T @ a
         b = rng.normal(size=p) * 10
         lam = float(rng.uniform(0.1, 5))
-        x = lasso_path_solve(q, b, lam)
+        x, done = lasso_path_solve(q, b, lam)
+        assert done
         grad = q @ x - b
         nz = np.abs(x) > 1e-10
         assert np.allclose(grad[nz], -lam * np.sign(x[nz]), atol=1e-6)
