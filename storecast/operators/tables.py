@@ -3,6 +3,10 @@
 Fact tables grow by merging batches keyed by an id: ids already present are
 found with a broadcast of the (small) batch's ids probing one column of the
 table, so the table itself is never shuffled, and only new rows are appended.
+The probe reads only the parts of the table whose ids lie where the batch's do:
+the batch's ids are covered by a few ranges, which Parquet compares with the
+bounds it keeps of each row group.  So a batch of new tickets with some re-sent
+old ones costs little more than its own size, however large the table is.
 Spark's commit protocol makes each append all-or-nothing, so a batch that
 failed halfway is simply merged again.
 
@@ -14,6 +18,9 @@ caller owns is deleted.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,12 +44,13 @@ def merge_new_ids(spark: SparkSession, batch: DataFrame, path: str, key: str,
                   partition_by: list[str] | None = None) -> None:
     """Append the rows of ``batch`` whose ``key`` is not in the table at ``path`` yet.
 
-    ``batch`` must hold one row per key.  The table is Parquet, optionally
-    partitioned, and is created on first use.
+    ``batch`` must hold one row per key, a whole number.  It is computed once and
+    kept in the checkpoint folder while it is compared.  The table is Parquet,
+    optionally partitioned, and is created on first use.
     """
     if _has_files(spark, path):
-        present = (spark.read.parquet(path).select(key)
-                   .join(sized_broadcast(batch.select(key)), key, "left_semi"))
+        batch = batch.checkpoint(eager=True)
+        present = present_ids(spark.read.parquet(path), batch.select(key), key)
         batch = batch.join(present, key, "left_anti")
     writer = batch.write.mode("append")
     if partition_by:
@@ -50,6 +58,33 @@ def merge_new_ids(spark: SparkSession, batch: DataFrame, path: str, key: str,
     writer.parquet(path)
 
 
+# Ranges that cover a batch's ids, at most.
+ID_RANGES = 32
+
+
+def id_ranges(ids: DataFrame, key: str) -> list[tuple[int, int]]:
+    """Up to ``ID_RANGES`` ascending ranges that hold every id, apart from each other at the widest gaps.
+
+    Ids are first counted into ``ID_RANGES`` squared equal stretches between the
+    least and the greatest, so the driver gets a bounded number of rows.
+    """
+    least, greatest = ids.agg(F.min(key), F.max(key)).first()
+    if least is None:
+        return []
+    width = (greatest - least) // ID_RANGES ** 2 + 1
+    stretches = ids.groupBy(F.floor((F.col(key) - least) / width)).agg(F.min(key), F.max(key))
+    spans = sorted((low, high) for _, low, high in stretches.collect())
+    gaps = sorted(range(1, len(spans)), key=lambda i: spans[i - 1][1] - spans[i][0])[:ID_RANGES - 1]
+    bounds = [0, *sorted(gaps), len(spans)]
+    return [(spans[a][0], spans[b - 1][1]) for a, b in zip(bounds, bounds[1:])]
+
+
+def present_ids(table: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Those of ``ids`` that ``table`` holds, from a scan bounded by the ids' ranges."""
+    near = reduce(or_, (F.col(key).between(low, high) for low, high in id_ranges(ids, key)), F.lit(False))
+    return table.where(near).select(key).join(sized_broadcast(ids), key, "left_semi")
+
+
 def _has_files(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):

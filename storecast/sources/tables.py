@@ -19,6 +19,10 @@ POS_SALES_SCHEMA = T.StructType([
     T.StructField("loaded_at", T.TimestampNTZType()),
 ])
 
+# The typed sales table that ingest keeps: one row per ticket, its date null or valid.
+TYPED_SALES_SCHEMA = T.StructType([
+    T.StructField("business_date", T.DateType()) if f.name == "business_date" else f for f in POS_SALES_SCHEMA.fields])
+
 # Store master records; a store may have several, the highest record_no is current.
 STORE_MASTER_SCHEMA = T.StructType([
     T.StructField("store_key", T.LongType()),

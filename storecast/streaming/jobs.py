@@ -8,10 +8,11 @@ restartable from its checkpoint folder, which must be on shared storage.
   sales table and its malformed-date tickets to the quarantine.  Tickets are
   merged by ``line_id`` against what the tables already hold, so a replayed
   or re-sent batch adds nothing twice.  It keeps no streaming state.
-* The aggregate jobs de-duplicate tickets on ``line_id`` in streaming state
-  (re-sends can come at any time, so no watermark can bound it; the RocksDB
-  state store keeps it on disk), aggregate without a watermark so that late
-  tickets still update their day, and emit changed keys in update mode.
+* The aggregate jobs read the typed sales table itself as a stream: each append
+  of the ingest is their next input.  A ticket stands there once, so they keep
+  no ticket ids; their state has one row per key of the result (on disk, in
+  RocksDB).  They aggregate without a watermark, so that late tickets still
+  update their day, and emit changed keys in update mode.
   Each micro-batch appends its changed rows to a log table partitioned by
   the batch id; the current result is the latest row per key
   (``read_current``).  Replaying a batch appends the same values again, so
@@ -36,7 +37,7 @@ from storecast.operators import promotions as P
 from storecast.operators.sales import MONEY_TOTAL, zero_if_null_sum
 from storecast.operators.tables import merge_new_ids, read_snapshot, write_snapshot
 from storecast.session import checkpoint_root, sized_broadcast
-from storecast.sources.tables import POS_SALES_SCHEMA
+from storecast.sources.tables import POS_SALES_SCHEMA, TYPED_SALES_SCHEMA
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 BATCH_COL = "_batch_id"
@@ -59,7 +60,7 @@ def _typed(stream: DataFrame) -> DataFrame:
 
 
 def _use_disk_state(spark: SparkSession) -> None:
-    # Ticket ids seen so far grow with the feed; keep them on local disk, not in memory.
+    # Store-days grow with the business; keep them on local disk, not in memory.
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
@@ -121,16 +122,20 @@ def _start_aggregate(spark: SparkSession, agg: DataFrame, name: str, out_path: s
     return writer.queryName(name).start()
 
 
-def _distinct_tickets(spark: SparkSession, landing: str, max_files: int | None) -> DataFrame:
+def _accepted_tickets(spark: SparkSession, table_path: str, max_files: int | None) -> DataFrame:
+    """The typed sales table as a stream of its appends, with ``ds`` for the business date."""
     _use_disk_state(spark)
-    return _typed(read_sales_stream(spark, landing, max_files)).dropDuplicates(["line_id"])
+    reader = spark.readStream.schema(TYPED_SALES_SCHEMA)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(table_path).withColumnRenamed("business_date", "ds")
 
 
-def start_daily_store_sales(spark: SparkSession, landing: str, out_path: str,
+def start_daily_store_sales(spark: SparkSession, table_path: str, out_path: str,
                             checkpoint: str | None = None, trigger: dict | None = None,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep ``(store_key, ds, y, n_rows)`` current; malformed dates are left out."""
-    rows = _distinct_tickets(spark, landing, max_files_per_trigger).where(
+    """Keep ``(store_key, ds, y, n_rows)`` of the typed sales table current."""
+    rows = _accepted_tickets(spark, table_path, max_files_per_trigger).where(
         F.col("store_key").isNotNull() & F.col("ds").isNotNull())
     agg = rows.groupBy("store_key", "ds").agg(
         zero_if_null_sum("net_sales_usd").cast("double").alias("y"),
@@ -138,37 +143,39 @@ def start_daily_store_sales(spark: SparkSession, landing: str, out_path: str,
     return _start_aggregate(spark, agg, "daily_store_sales", out_path, checkpoint, trigger)
 
 
-def start_daily_total_sales(spark: SparkSession, landing: str, out_path: str,
+def start_daily_total_sales(spark: SparkSession, table_path: str, out_path: str,
                             checkpoint: str | None = None, trigger: dict | None = None,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep business-wide ``(ds, y, n_rows)`` current; tickets without a store count."""
-    rows = _distinct_tickets(spark, landing, max_files_per_trigger).where(F.col("ds").isNotNull())
+    rows = _accepted_tickets(spark, table_path, max_files_per_trigger).where(F.col("ds").isNotNull())
     agg = rows.groupBy("ds").agg(zero_if_null_sum("net_sales_usd").cast("double").alias("y"),
                                  F.count(F.lit(1)).alias("n_rows"))
     return _start_aggregate(spark, agg, "daily_total_sales", out_path, checkpoint, trigger)
 
 
-def start_store_directory(spark: SparkSession, landing: str, out_path: str,
+def start_store_directory(spark: SparkSession, table_path: str, quarantine_path: str, out_path: str,
                           checkpoint: str | None = None, trigger: dict | None = None,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep each seen store's first ``line_id`` and ticket count current."""
-    rows = _distinct_tickets(spark, landing, max_files_per_trigger).where(
-        F.col("store_key").isNotNull())
-    agg = rows.groupBy("store_key").agg(F.min("line_id").alias("first_line_id"),
-                                        F.count(F.lit(1)).alias("n_rows"))
+    """Keep each seen store's first ``line_id`` and ticket count current, tickets in quarantine included."""
+    _use_disk_state(spark)
+    tables = [_accepted_tickets(spark, table_path, max_files_per_trigger),
+              read_sales_stream(spark, quarantine_path, max_files_per_trigger)]
+    accepted, rejected = (t.select("store_key", "line_id") for t in tables)
+    agg = accepted.union(rejected).where(F.col("store_key").isNotNull()).groupBy("store_key").agg(
+        F.min("line_id").alias("first_line_id"), F.count(F.lit(1)).alias("n_rows"))
     return _start_aggregate(spark, agg, "store_directory", out_path, checkpoint, trigger)
 
 
-def start_promotion_sales(spark: SparkSession, landing: str, promotions: DataFrame,
+def start_promotion_sales(spark: SparkSession, table_path: str, promotions: DataFrame,
                           out_path: str, checkpoint: str | None = None,
                           trigger: dict | None = None,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep per-promotion ticket counts and totals current.
 
     ``promotions`` is the typed promotion table (static); its days are joined
-    to the de-duplicated stream on the date.
+    to the stream of tickets on the date.
     """
-    rows = _distinct_tickets(spark, landing, max_files_per_trigger).where(
+    rows = _accepted_tickets(spark, table_path, max_files_per_trigger).where(
         F.col("store_key").isNotNull() & F.col("ds").isNotNull())
     days = P.promotion_days(promotions).withColumnRenamed("ds", "_promo_day")
     matched = rows.join(sized_broadcast(days), F.col("ds") == F.col("_promo_day"))

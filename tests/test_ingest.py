@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 
-from storecast.operators.tables import read_snapshot
+from storecast.operators.tables import ID_RANGES, id_ranges, merge_new_ids, present_ids, read_snapshot
 from storecast.plans.ingest.jobs import load_sales_batch, merge_store_records
 from tests.tables import POS_SALES, STORE_MASTER, sale, store
 
@@ -31,3 +31,26 @@ def test_sales_rerun_adds_nothing(spark, tmp_path):
     load_sales_batch(spark, df, table, quarantine)
     assert [r.line_id for r in spark.read.parquet(table).collect()] == [1]
     assert [r.line_id for r in spark.read.parquet(quarantine).collect()] == [2]
+
+
+def test_ranges_hold_every_id_and_little_else(spark):
+    ids = [3, *range(1000, 1100), *range(5_000_000, 9_000_000, 100_000), 10 ** 12]
+    found = id_ranges(spark.createDataFrame([(i,) for i in ids], "id long"), "id")
+    assert len(found) <= ID_RANGES and all(any(low <= i <= high for low, high in found) for i in ids)
+    assert sum(high - low for low, high in found) < 10 ** 7
+    assert id_ranges(spark.range(0), "id") == [] and id_ranges(spark.range(7, 8), "id") == [(7, 7)]
+
+
+def test_merge_reads_only_files_with_ids_near_the_batch(spark, tmp_path):
+    path = str(tmp_path / "table")
+    for start in range(0, 50_000, 10_000):
+        merge_new_ids(spark, spark.range(start, start + 10_000, 1, 1), path, "id")
+    batch = spark.createDataFrame([(12_345,), (49_999,), (50_001,)], "id long")
+    present = present_ids(spark.read.parquet(path), batch, "id")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    plan = present._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "And(GreaterThanOrEqual(id,12345),LessThanOrEqual(id,12345))" in plan.partition("PushedFilters: ")[2]
+    assert sorted(r.id for r in present.collect()) == [12_345, 49_999]
+    merge_new_ids(spark, batch, path, "id")
+    assert spark.read.parquet(path).count() == 50_001
