@@ -5,15 +5,18 @@ and of repeated word triples) are transformed to a common scale.  For every pair
 of language and source their centre and covariance are estimated robustly, by
 the minimum covariance determinant: concentration steps re-estimate both from the
 three quarters of the documents that are closest to the last estimate, so that
-junk doesn't widen the norm that it is judged by.  A pair with under
-``SMALLEST_GROUP`` documents says too little about its norm, so its documents are
-judged by the estimate of all documents of their language, or of all documents if
-that is small too.  A document is rejected if its squared Mahalanobis distance is
-over the chi-square quantile ``QUANTILE``.
+junk doesn't widen the norm that it is judged by.  The fewer documents a pair has,
+the more its estimate is drawn towards that of the language, and that towards the
+estimate of all documents; there is no size at which the norm changes at once.
+
+A document is rejected if its squared Mahalanobis distance from its pair's norm is
+over the chi-square quantile ``QUANTILE``, or if that from its language's norm is
+over ``WIDE_MARGIN`` times as much, so that a source of nothing but junk doesn't
+pass for being alike.
 
 All of it is DataFrame expressions and grouped aggregates.  A group's estimate is
-a handful of sums, so a source with a large share of the documents needs no task
-of its own.
+a handful of sums, and its quantiles are read off counts by value, so a source
+with a large share of the documents needs no task of its own.
 
 Defined results: null and empty texts have no words and fail the base rules;
 every document that passes them has a distance; null languages and sources are
@@ -24,7 +27,7 @@ from __future__ import annotations
 
 from math import exp, factorial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storecast.session import sized_broadcast
@@ -44,7 +47,11 @@ LEAST_SPREAD = (0.07, 0.01, 0.1, 0.08)
 SUBSET = 0.75
 STEPS = 5
 QUANTILE = 0.99999
-SMALLEST_GROUP = 50
+# How many documents of its own weigh as much as the wider group's estimate.
+SHRINKAGE = 50
+WIDE_MARGIN = 2
+# Values are counted in steps of this size, distances in steps of a 32nd of a doubling.
+VALUE_STEP = 0.001
 MAX_BROADCAST_GROUPS = 100_000
 
 
@@ -144,11 +151,24 @@ def _distance() -> Column:
     return sum((z * z for z in solved), F.lit(0.0))
 
 
-def _with_distance(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+def _with_distance(rows: DataFrame, groups: DataFrame, keys: list[str], name: str = "distance") -> DataFrame:
+    """Add each row's distance from the norm of its group; null if the group has none."""
     small = sized_broadcast(groups.select(*(F.col(k).alias(f"of_{k}") for k in keys), *(
         c for c in groups.columns if c[:2] in ("m_", "l_"))), MAX_BROADCAST_GROUPS)
-    same = [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys]
-    return rows.join(small, same).select(*rows.columns, _distance().alias("distance"))
+    same = [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys] or F.lit(True)
+    return rows.join(small, same, "left").select(*rows.columns, _distance().alias(name))
+
+
+def _quantiles(rows: DataFrame, keys: list[str], steps: list[Column], share: float) -> DataFrame:
+    """For each group, ``step_0`` and so on: the least of the values ``steps`` that ``share`` of the rows don't pass.
+
+    Values are whole numbers.  They are counted first, so no task sees a group's rows.
+    """
+    counts = rows.select(*keys, F.posexplode(F.array(*steps)).alias("at", "step")).groupBy(*keys, "at", "step").count()
+    group = Window.partitionBy(*keys, "at")
+    reached = F.sum("count").over(group.orderBy("step")) >= share * F.sum("count").over(group)
+    return counts.withColumn("reached", reached).where("reached").groupBy(*keys).agg(
+        *(F.min(F.when(F.col("at") == i, F.col("step"))).alias(f"step_{i}") for i in range(len(steps))))
 
 
 def _in_all_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -162,41 +182,45 @@ def _in_all_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
         "group.*", *(f"x_{i}" for i in range(len(FEATURES))))
 
 
+def _drawn_to_wider(groups: DataFrame, group_keys: list[str]) -> DataFrame:
+    """Mix each group's centre and covariance with those of the group that leaves out its last key."""
+    values = [f"m_{i}" for i in range(len(FEATURES))] + [f"c_{i}_{j}" for i in range(len(FEATURES)) for j in range(i + 1)]
+    wider = groups.where(F.col("level") == len(group_keys)).select("level", *group_keys, *values)
+    found = wider
+    for level in reversed(range(len(group_keys))):
+        shared = group_keys[:len(group_keys) - level - 1]
+        around = wider.select(*(F.col(k).alias(f"of_{k}") for k in shared), *(F.col(v).alias(f"w_{v}") for v in values))
+        same = [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in shared] or F.lit(True)
+        own = F.col("members") / (F.col("members") + SHRINKAGE)
+        mixed = {v: own * F.col(v) + (1 - own) * F.col(f"w_{v}") for v in values}
+        wider = groups.where(F.col("level") == level).join(sized_broadcast(around, MAX_BROADCAST_GROUPS), same).select(
+            "level", *group_keys, *(c.alias(v) for v, c in mixed.items()))
+        found = found.union(wider)
+    return found
+
+
 def robust_estimates(documents: DataFrame, group_keys: list[str]) -> DataFrame:
-    """Centre ``m_i`` and factor ``l_i_j`` of the features ``x_i`` in every group with enough rows.
+    """Centre ``m_i`` and factor ``l_i_j`` of the features ``x_i`` in every group.
 
-    Wider groups have estimates too, told apart by ``level``; that of all rows is always there.
+    Wider groups have estimates too, told apart by ``level``, the number of keys
+    that they leave out.
     """
     p = range(len(FEATURES))
     rows, keys = _in_all_groups(documents, group_keys), ["level", *group_keys]
-    medians = rows.groupBy(*keys).agg(
-        F.count("*").alias("members"), *(F.percentile_approx(f"x_{i}", 0.5, 1000).alias(f"m_{i}") for i in p)
-    ).where((F.col("members") >= SMALLEST_GROUP) | (F.col("level") == len(group_keys)))
-    groups = _factors(medians.select("*", *(F.lit(0.0).alias(f"c_{i}_{j}") for i in p for j in range(i + 1))), 1.0).checkpoint()
+    medians = _quantiles(rows, keys, [F.floor(F.col(f"x_{i}") / VALUE_STEP).cast("int") for i in p], 0.5)
+    groups = _factors(medians.select(*keys, *(((F.col(f"step_{i}") + 0.5) * VALUE_STEP).alias(f"m_{i}") for i in p),
+                                     *(F.lit(0.0).alias(f"c_{i}_{j}") for i in p for j in range(i + 1))), 1.0).checkpoint()
     scale = SUBSET / chi_square_share(chi_square_quantile(SUBSET, len(FEATURES)), len(FEATURES) + 2)
-    moments = [F.avg(f"x_{i}").alias(f"m_{i}") for i in p] + [
+    moments = [F.count("*").alias("members")] + [F.avg(f"x_{i}").alias(f"m_{i}") for i in p] + [
         F.covar_pop(f"x_{i}", f"x_{j}").alias(f"c_{i}_{j}") for i in p for j in range(i + 1)]
+    step = F.floor(F.log2(F.col("distance") + 1e-9) * 32).cast("int")
     for _ in range(STEPS):
-        near = _with_distance(rows, groups, keys)
-        limits = near.groupBy(*(F.col(k).alias(f"of_{k}") for k in keys)).agg(
-            F.percentile_approx("distance", SUBSET, 1000).alias("limit"))
+        near = _with_distance(rows, groups, keys).withColumn("step", step)
+        limits = _quantiles(near, keys, [F.col("step")], SUBSET).select(*(F.col(k).alias(f"of_{k}") for k in keys), "step_0")
         same = [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys]
-        closest = near.join(sized_broadcast(limits, MAX_BROADCAST_GROUPS), same).where("distance <= limit")
+        closest = near.join(sized_broadcast(limits, MAX_BROADCAST_GROUPS), same).where("step <= step_0")
         groups = _factors(closest.groupBy(*keys).agg(*moments), scale).checkpoint()
-    return groups
-
-
-def _with_estimate(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    """Add the estimate of the narrowest group of each row that has one."""
-    columns, estimate = rows.columns, [c for c in groups.columns if c[:2] in ("m_", "l_")]
-    for level in range(len(keys) + 1):
-        shared = keys[:len(keys) - level]
-        wide = groups.where(F.col("level") == level).select(
-            *(F.col(k).alias(f"of_{level}_{k}") for k in shared), F.struct(*estimate).alias(f"estimate_{level}"))
-        same = [F.col(k).eqNullSafe(F.col(f"of_{level}_{k}")) for k in shared] or F.lit(True)
-        rows = rows.join(sized_broadcast(wide, MAX_BROADCAST_GROUPS), same, "left")
-    found = F.coalesce(*(f"estimate_{level}" for level in range(len(keys) + 1)))
-    return rows.select(*columns, found.alias("estimate")).select(*columns, "estimate.*")
+    return _factors(_drawn_to_wider(groups, group_keys), scale).checkpoint()
 
 
 def judge(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -210,8 +234,11 @@ def judge(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     counted = text_statistics(documents, id_col, text_col, group_cols).withColumn("base_failed", base_failed())
     measured = counted.select("*", *(x.alias(f"x_{i}") for i, x in enumerate(features()))).checkpoint()
     groups = robust_estimates(measured.where("not base_failed"), keys)
-    known = _with_estimate(measured, groups, keys).withColumn("distance", F.when(~F.col("base_failed"), _distance()))
+    own = _with_distance(measured, groups.where("level = 0"), keys)
+    known = _with_distance(own, groups.where("level = 1"), keys[:-1], "wide_distance")
     limit = chi_square_quantile(QUANTILE, len(FEATURES))
+    normal = (F.col("distance") <= limit) & (F.col("wide_distance") <= WIDE_MARGIN * limit)
     return known.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        "distance", (~F.col("base_failed") & (F.col("distance") <= limit)).alias("kept"))
+        F.when(~F.col("base_failed"), F.col("distance")).alias("distance"),
+        (~F.col("base_failed") & F.coalesce(normal, F.lit(False))).alias("kept"))

@@ -36,6 +36,8 @@ from storecast.llm.text_columns import over_texts
 # transducer.  Beyond them it starts anew, with the same results.
 REMEMBERED_CHUNKS = 400_000
 REMEMBERED_STATES = 250_000
+# Longer chunks are counted each time, so that text without spaces doesn't fill the memory.
+LONGEST_REMEMBERED = 40
 SPACE = "▁"
 
 
@@ -132,6 +134,8 @@ class TextCounter:
         ends = np.cumsum([len(c) for c in cut])
         so_far = np.concatenate([[0], np.cumsum(np.fromiter(
             (known[c] for chunks in cut for c in chunks), np.int64, int(ends[-1])))])
+        for chunk in {c for chunks in cut for c in chunks if len(c) > LONGEST_REMEMBERED}:
+            del known[chunk]
         totals = np.diff(so_far[ends], prepend=0) + [t.count("\n") if t else 0 for t in texts]
         return pa.array(totals, pa.int64(), mask=np.array([t is None for t in texts]))
 

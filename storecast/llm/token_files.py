@@ -13,7 +13,8 @@ Documents are range-partitioned and sorted by id, so files follow one another in
 ascending id order.  Bases are a prefix sum over the manifest, a row per file.
 
 Defined results: a null or empty text has the end id only; repeated ids keep a
-row each, in text order; an empty table gives no files.
+row each, in text order; documents without an id come first and are read back
+without one; an empty table gives no files.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ from storecast.llm.bpe import byte_symbols
 from storecast.llm.part_files import new_part, one_file_per_task, open_folder, read_manifest, write_manifest
 
 REMEMBERED_CHUNKS = 1_000_000
+# Longer chunks are encoded each time, so that text without spaces doesn't fill the memory.
+LONGEST_REMEMBERED = 40
+# Stands for a missing id in the index files.
+NO_ID = -2 ** 63
 FLUSH_BYTES = 8_000_000
 # ASCII, Latin-1 and Latin Extended-A letters and common punctuation: characters
 # that every Unicode version classes alike, so chunks of them may be cut here.
@@ -88,7 +93,10 @@ class ChunkEncoder:
         whole = iter(self.encode_whole([t for t, s in zip(texts, simple, strict=True) if not s]))
         cut = [CHUNK.findall(t) if s else None for t, s in zip(texts, simple, strict=True)]
         self.learn({c for chunks in cut if chunks for c in chunks})
-        return [next(whole) if chunks is None else b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
+        found = [next(whole) if chunks is None else b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
+        for chunk in {c for chunks in cut if chunks for c in chunks if len(c) > LONGEST_REMEMBERED}:
+            del self.known[chunk]
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -97,15 +105,22 @@ def worker_encoder(path: str) -> ChunkEncoder:
     return ChunkEncoder(path)
 
 
+def largest_id(tokenizer: str) -> int:
+    """The largest id that a tokenizer file can give, added tokens included."""
+    from tokenizers import Tokenizer
+
+    return max(Tokenizer.from_file(tokenizer).get_vocab(with_added_tokens=True).values(), default=0)
+
+
 def write_tokens(documents: DataFrame, folder: str, tokenizer: str, end_id: int, id_col: str = "doc_id",
-                 text_col: str = "text", vocabulary: int = 1 << 16) -> DataFrame:
+                 text_col: str = "text") -> DataFrame:
     """Encode ``documents`` in id order into ``folder``; returns the manifest.
 
-    ``end_id`` follows each document.  ``vocabulary`` is one more than the
-    largest id; it decides the integers' width.
+    ``end_id`` follows each document.  The largest id of the vocabulary decides the
+    integers' width.
     """
-    dtype = "<u2" if vocabulary <= 1 << 16 else "<u4"
-    rows = documents.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    dtype = "<u2" if max(end_id, largest_id(tokenizer)) < 1 << 16 else "<u4"
+    rows = documents.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = worker_encoder(tokenizer)
@@ -170,7 +185,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
             rows, held, start = [], 0, 0
             for doc_id, end in index.tolist():
                 found = tokens[start:end].astype("<u4").tobytes()
-                rows.append((doc_id, base + start, end - start, found))
+                rows.append((None if doc_id == NO_ID else doc_id, base + start, end - start, found))
                 held, start = held + len(found) + 100, end
                 if held > FLUSH_BYTES or end == index[-1, 1]:
                     yield pa.RecordBatch.from_arrays(

@@ -55,6 +55,18 @@ def test_token_files_follow_ids(spark):
     assert token_files.read_tokens(spark, folder).count() == 0
 
 
+def test_token_files_without_ids_and_with_a_large_vocabulary(spark, monkeypatch):
+    rows = spark.createDataFrame([(None, "one"), (3, "x" * 5000), (3, "x" * 5000)], "doc_id long, text string")
+    sizes = []
+    for largest in (60_000, 70_000):
+        monkeypatch.setattr(token_files, "largest_id", lambda _, n=largest: n)
+        folder = scratch_path(spark, "tokens")
+        sizes += [r.dtype for r in token_files.write_tokens(rows, folder, tokenizer_file(BYTE_BPE), 2).limit(1).collect()]
+        found = sorted(token_files.read_tokens(spark, folder).collect(), key=lambda r: r.start)
+        assert [r.id for r in found] == [None, 3, 3] and found[1].tokens == found[2].tokens
+    assert sizes == ["<u2", "<u4"] and token_files.largest_id("") == 70_000
+
+
 def test_near_links_are_complete_with_and_without_crowds(spark):
     r = random.Random(5)
     seeds = [r.getrandbits(64) for _ in range(40)]
@@ -131,6 +143,9 @@ def test_pipeline_keeps_clean_documents_once(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(f"{data}/documents.parquet")
     kept = {r.doc_id: len(r.ids) for r in corpus_pipeline.run(spark, data).collect()}
+    twice = docs.limit(5).unionByName(docs.limit(5)).unionByName(spark.createDataFrame([(-1, None), (-1, None)], "doc_id long, text string"), True)
+    single = corpus_pipeline.drop_near_duplicates(spark, twice, data)
+    assert single.columns == docs.columns and single.groupBy("doc_id").count().where("count > 1").count() == 0 < single.count()
     by_text: dict = {}
     for r in docs.where("text is not null").collect():
         by_text.setdefault(hashlib.sha256(r.text.encode()).digest(), set()).add(r.doc_id)
