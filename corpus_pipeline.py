@@ -23,9 +23,12 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies, once if its row is repeated."""
+    marks = simhash.near_duplicates(docs).groupBy("doc_id", "component_id").agg(F.count("*").alias("times")).where(
+        "times > 1 or doc_id != component_id").checkpoint()
+    single = docs.join(marks.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.join(marks.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +40,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts by their kind; every document stays."""
-    found = docs.withColumn("secret_spans", secrets.secret_spans("text"))
-    clean = found.withColumn("text", secrets.redact(F.col("text"), F.col("secret_spans")))
+    spans = max(docs.columns, key=len) + "_spans"  # no column of the documents has this name
+    found = docs.withColumn(spans, secrets.secret_spans("text"))
+    clean = found.withColumn("text", secrets.redact(F.col("text"), F.col(spans)))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
