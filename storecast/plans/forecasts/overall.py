@@ -17,6 +17,7 @@ from storecast.operators.features import ModelSpec
 from storecast.operators.metrics import error_metrics
 from storecast.operators.model import usable_models
 from storecast.operators.scoring import COMPONENTS, score
+from storecast.operators.series import future_frame
 from storecast.plans.forecasts import pipeline as PL
 from storecast.plans.forecasts.stores import forecast_layers
 from storecast.operators.tables import write_and_read_snapshot
@@ -32,10 +33,12 @@ def _overall_rows(spark: SparkSession, data_dir: str, components: bool = False,
     series, cal = PL.overall_series(spark, data_dir)
     models = PL.fit_and_write(spark, series, KEYS, SPEC, f"{out_dir}/models")
     fc = PL.forecast(series, models, cal, KEYS, SPEC, components=components)
-    # Too few days for a model: they are still listed, without a forecast.
+    # Too few days for a model: the same dates are still listed, without a forecast.
     unfitted = series.select(*KEYS, "ds", "y").join(usable_models(models), KEYS, "left_anti")
-    rows = fc.unionByName(unfitted.withColumn("is_future", F.lit(False)), allowMissingColumns=True)
-    return write_and_read_snapshot(spark, rows, f"{out_dir}/forecast")
+    future = future_frame(unfitted, KEYS, PL.HORIZON_DAYS, include_history=False)
+    for dates in (unfitted.withColumn("is_future", F.lit(False)), future):
+        fc = fc.unionByName(dates, allowMissingColumns=True)
+    return write_and_read_snapshot(spark, fc, f"{out_dir}/forecast")
 
 
 def overall_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,8 +66,9 @@ def overall_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     split = PL.training_rows(series, KEYS).checkpoint(eager=True)
     models = PL.fit_and_write(spark, split.where(F.col("is_train")), KEYS, SPEC)
     test = split.where(~F.col("is_train")).select(*KEYS, "ds", "y", "holidays", "is_holiday")
-    scored = score(models, test, KEYS, SPEC)
-    m = error_metrics(scored, KEYS, zeros="skip")
+    # Days without a prediction still count as test days.
+    scored = test.select("ds", "y").join(score(models, test, KEYS, SPEC).select("ds", "yhat"), "ds", "left")
+    m = error_metrics(scored, [], zeros="skip")
     return m.select(F.col("n_pairs").alias("n_test"), "n_scored", "mape", "mdape")
 
 

@@ -47,8 +47,10 @@ def test_one_store_equals_its_rows_among_all(spark, two_stores):
 
 def test_overall_forecast_of_no_day_and_of_one(spark, tmp_path):
     one = write_tables(str(tmp_path / "one"), [sale(1, "2023-03-01", 1, 5)])
-    rows = overall.overall_forecast(spark, one).collect()
-    assert [(r.ds, r.y, r.yhat, r.is_future) for r in rows] == [(dt.date(2023, 3, 1), 5.0, None, False)]
+    first = dt.date(2023, 3, 1)
+    rows = sorted((r.ds, r.y, r.yhat, r.is_future) for r in overall.overall_forecast(spark, one).collect())
+    assert rows == [(first, 5.0, None, False), *((first + dt.timedelta(i), None, None, True) for i in range(1, 91))]
+    assert [tuple(r) for r in overall.overall_holdout_metrics(spark, one).collect()] == [(1, 0, None, None)]
     none = write_tables(str(tmp_path / "none"), [sale(1, None, 1, 5)])
     assert overall.overall_forecast_metrics(spark, none).count() == 1
 
