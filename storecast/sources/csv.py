@@ -122,7 +122,8 @@ def typed_lines(lines: DataFrame, columns: dict[str, str]) -> DataFrame:
     names = list(columns.values())
     fields = F.from_csv("line", ", ".join(f"{n} string" for n in (*names, "_unread")),
                         {"escape": '"', "columnNameOfCorruptRecord": "_unread"})
-    split = lines.select("line_no", "line", F.when(F.col("line") != "", fields).alias("f"))
+    # As a generator's output the fields are cut once a line; filters on them would repeat an expression.
+    split = lines.select("line_no", "line", F.explode(F.array(F.when(F.col("line") != "", fields))).alias("f"))
     is_header = reduce(and_, (F.col(f"f.{n}") == header for header, n in columns.items()))
     text = split.where(~F.coalesce(is_header, F.lit(False))).select(
         "line_no", "line", (F.col("f").isNotNull() & F.col("f._unread").isNull()).alias("whole"),
