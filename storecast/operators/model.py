@@ -19,6 +19,7 @@ ticket volume.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import fields, replace
 
 import numpy as np
 import pandas as pd
@@ -295,12 +296,14 @@ def fit_cutoffs(days: np.ndarray, y: np.ndarray, x: np.ndarray, spec: ModelSpec
 
 def _group_fitter(keys: Sequence[str], spec: ModelSpec, at_cutoffs: bool):
     epoch = pd.Timestamp("1970-01-01")
+    settings = [f.name for f in fields(ModelSpec) if f.name in keys]
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        own = replace(spec, **{name: pdf[name].iloc[0] for name in settings})
         days = (pd.to_datetime(pdf["ds"]) - epoch).dt.days.to_numpy()
         x = np.stack(pdf["x"].to_numpy()) if len(pdf) else np.zeros((0, spec.n_features))
         fitter = fit_cutoffs if at_cutoffs else lambda *series: [fit_series(*series)]
-        rows = fitter(days, pdf["y"].to_numpy(dtype=float), x, spec)
+        rows = fitter(days, pdf["y"].to_numpy(dtype=float), x, own)
         for row in rows:
             row |= {k: pdf[k].iloc[0] for k in keys}
             row |= {c: (epoch + pd.Timedelta(days=row[c])).date() for c in ("first_ds", "last_ds", "cutoff") if c in row}
@@ -320,6 +323,9 @@ def fit_models(series: DataFrame, keys: Sequence[str], spec: ModelSpec = ModelSp
 
     With ``at_cutoffs`` each series is also fitted up to each of its past cutoffs,
     and the table has one row per key and ``cutoff``.
+
+    A key named like a prior scale of ``ModelSpec`` sets it for its series, so a series can be
+    fitted with several settings, or each with its own.
     """
     if not keys:
         raise ValueError("fit_models needs a series key; add a constant key for one series")

@@ -25,13 +25,24 @@ from storecast.sources import read_pos_sales
 
 KEYS = ["store_key"]
 SPEC = ModelSpec()
+# Settings that may differ between stores.
+TUNED = ("changepoint_prior_scale", "seasonality_prior_scale")
 AS_CODED_SPEC = ModelSpec(holidays=False, regressors=())
 
 
-def fit_store_models(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
-    """One model per store, fitted on all its days; the written model table."""
+def fit_store_models(spark: SparkSession, data_dir: str, model_root: str | None = None,
+                     settings_root: str | None = None) -> DataFrame:
+    """One model per store, fitted on all its days; the written model table.
+
+    With ``settings_root``, each store is fitted with the settings that
+    ``store_forecast_tuning`` last wrote there, if it has any.
+    """
     series, _cal = PL.store_series(spark, data_dir)
-    return PL.fit_and_write(spark, series, KEYS, SPEC, model_root)
+    settings = read_snapshot(spark, settings_root) if settings_root else None
+    if settings is None:
+        return PL.fit_and_write(spark, series, KEYS, SPEC, model_root)
+    tuned = series.join(settings.select(*KEYS, *TUNED), KEYS, "left").na.fill({name: getattr(SPEC, name) for name in TUNED})
+    return PL.fit_and_write(spark, tuned, [*KEYS, *TUNED], SPEC, model_root)
 
 
 MODEL_TABLE_COLUMNS = ("store_key", "status", "n_obs", "first_ds", "last_ds", "y_scale", "k", "m", "changepoints", "delta",

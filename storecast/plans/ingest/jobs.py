@@ -12,14 +12,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storecast.functions.dates import is_invalid_date_text, parse_business_date
 from storecast.operators import promotions as P
 from storecast.operators import sales as S
 from storecast.operators.tables import merge_new_ids, read_snapshot, write_snapshot
 from storecast.plans import inputs
-from storecast.session import scratch_path
+from storecast.session import scratch_path, sized_broadcast
 from storecast.sources import read_pos_sales
 from storecast.sources.csv import typed_sales_lines
 
@@ -60,6 +61,38 @@ def rejected_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.rejected_sales(read_pos_sales(spark, data_dir))
 
 
+def sales_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day's load: what arrived, what is unusable, and which store-days it restated.
+
+    A load restates a store-day when it brings tickets for one that an earlier load
+    had already reported, so the store's forecast is out of date.  Tickets are
+    summed to the store-days of each load first; only those sums are compared.
+    """
+    tickets = read_pos_sales(spark, data_dir).select(
+        "line_id", F.to_date("loaded_at").alias("load_date"), "store_key", "net_sales_usd",
+        parse_business_date("business_date").alias("ds"), F.col("business_date").isNull().alias("undated"),
+        is_invalid_date_text("business_date").alias("invalid_date"))
+    single = tickets.groupBy(*tickets.columns).agg(F.count("*").alias("copies"))
+    brought = single.groupBy("load_date", "store_key", "ds").agg(
+        F.sum("copies").alias("n_rows"), F.count("*").alias("n_tickets"), F.count_if("undated").alias("n_undated"),
+        F.count_if("invalid_date").alias("n_invalid_date"), F.count_if(F.col("net_sales_usd").isNull()).alias("n_no_amount"),
+        S.zero_if_null_sum("net_sales_usd").alias("sales"))
+
+    listed = inputs.store_master(spark, data_dir).select("store_key", F.lit(True).alias("listed")).distinct()
+    first_load = F.min("load_date").over(Window.partitionBy("store_key", "ds"))
+    restated = F.col("store_key").isNotNull() & F.col("ds").isNotNull() & (F.col("load_date") > first_load)
+    known = brought.withColumn("restated", restated).join(sized_broadcast(listed), "store_key", "left")
+    no_store = F.col("store_key").isNull()
+    sums = {"n_no_store": no_store, "n_unlisted": ~no_store & F.col("listed").isNull()}
+    return known.groupBy("load_date").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_tickets").alias("n_tickets"), F.sum("n_undated").alias("n_undated"),
+        F.sum("n_invalid_date").alias("n_invalid_date"),
+        *(F.sum(F.when(rows, F.col("n_tickets")).otherwise(0)).alias(name) for name, rows in sums.items()),
+        F.sum("n_no_amount").alias("n_no_amount"), F.count_if("restated").alias("restated_days"),
+        F.count_distinct(F.when(F.col("restated"), F.col("store_key"))).alias("restated_stores"),
+        S.zero_if_null_sum(F.when(F.col("restated"), F.col("sales"))).alias("restated_sales"))
+
+
 def sales_csv_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store-days whose sales count or total differ between the original sales files and the feed.
 
