@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.operators.calendar import holidays_covering
+from storecast.operators.features import ModelSpec
 from storecast.operators.sales import MONEY_TOTAL, current_store_records, zero_if_null_sum
 from storecast.operators.scoring import score
-from storecast.operators.features import ModelSpec
 from storecast.plans import inputs
 from storecast.plans.forecasts import pipeline as PL
 from storecast.session import sized_broadcast
@@ -57,11 +57,10 @@ def reconcile(forecasts: DataFrame) -> DataFrame:
 def reconciled_forecast(sales: DataFrame) -> DataFrame:
     """The forecast of ``reconciled_sales_forecast`` from typed tickets."""
     series = all_series(sales)
-    latest = series.agg(F.max("ds")).first()[0]
-    extent = series.groupBy("series").agg(F.count("*").alias("n_days"), F.max("ds").alias("last_ds"), F.max(F.abs("y")).alias("size"))
+    latest, n_dates = series.where(F.col("series") == OVERALL).agg(F.max("ds"), F.count("*")).first()
+    extent = series.groupBy("series").agg(F.max("ds").alias("last_ds"), F.max(F.abs("y")).alias("size"))
     # One date has no trend to follow, so a feed of one date gives no forecast.
-    enough = extent.where((F.col("series") == OVERALL) & (F.col("n_days") >= 2)).select(F.lit(True).alias("enough"))
-    active = extent.where(F.col("last_ds") > F.date_sub(F.lit(latest), ACTIVE_DAYS)).join(F.broadcast(enough)).drop("enough").checkpoint()
+    active = extent.where(F.lit(n_dates >= 2) & (F.col("last_ds") > F.date_sub(F.lit(latest), ACTIVE_DAYS))).checkpoint()
 
     cal = holidays_covering(series, "ds", extra_years=1).checkpoint()
     models = PL.fit_and_write(series.sparkSession, PL.with_holidays(series.join(
