@@ -38,11 +38,6 @@ def error_metrics(pairs: DataFrame, keys: Sequence[str], zeros: str = "skip",
     return out.withColumn("rmse", F.sqrt("mse"))
 
 
-def pair_by_date(actuals: DataFrame, predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pair each actual with the prediction for the same series and date."""
-    return actuals.join(predictions, [*keys, "ds"])
-
-
 def pair_from_end(actuals: DataFrame, predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pair the k-th last actual with the k-th last prediction of the same series.
 

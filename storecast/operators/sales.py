@@ -60,6 +60,15 @@ def zero_if_null_sum(c: Column | str) -> Column:
     return F.coalesce(F.sum(col), F.lit(0).cast(MONEY_TOTAL)).cast(MONEY_TOTAL)
 
 
+def sales_per_day(sales: DataFrame) -> DataFrame:
+    """Typed tickets added up to one row per store and date; undated ones stand under a null date.
+
+    Daily sums and totals taken from these few rows equal those of the tickets,
+    so reports that need both read the tickets once.
+    """
+    return sales.groupBy("store_key", "business_date").agg(zero_if_null_sum("net_sales_usd").alias("net_sales_usd"))
+
+
 def dated_store_sales(sales: DataFrame) -> DataFrame:
     """Typed rows that belong to a store and have a date."""
     return sales.where(F.col("store_key").isNotNull() & F.col("business_date").isNotNull())

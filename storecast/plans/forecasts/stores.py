@@ -101,8 +101,13 @@ def score_fixed_models(spark: SparkSession, data_dir: str, model_root: str | Non
 
 def _store_forecast_rows(spark: SparkSession, data_dir: str, components: bool = False,
                          out_dir: str | None = None, store_key: int | None = None) -> DataFrame:
+    return forecast_rows(spark, *PL.store_series(spark, data_dir, store_key), components, out_dir)
+
+
+def forecast_rows(spark: SparkSession, series: DataFrame, cal: DataFrame, components: bool = False,
+                  out_dir: str | None = None) -> DataFrame:
+    """Fit every store of ``series`` on all its days and forecast them and the 90 days after; both tables are written."""
     out_dir = out_dir or scratch_path(spark, "store-forecast")
-    series, cal = PL.store_series(spark, data_dir, store_key)
     models = PL.fit_and_write(spark, series, KEYS, SPEC, f"{out_dir}/models")
     fc = PL.forecast(series, models, cal, KEYS, SPEC, components=components)
     return write_and_read_snapshot(spark, fc, f"{out_dir}/forecast")
@@ -145,9 +150,9 @@ def forecast_layers(fc: DataFrame, keys: list[str]) -> DataFrame:
     return actual.unionByName(long.select(*keys, "layer", "ds", "value"))
 
 
-def store_forecast_layers(spark: SparkSession, data_dir: str, store_key: int | None = None) -> DataFrame:
+def store_forecast_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual, forecast and band values per store and date, one layer per row."""
-    return forecast_layers(_store_forecast_rows(spark, data_dir, store_key=store_key), KEYS)
+    return forecast_layers(_store_forecast_rows(spark, data_dir), KEYS)
 
 
 def store_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,33 +181,28 @@ def store_forecast_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_store.select("store_key", "n_days", status.alias("status"))
 
 
-def _holdout_predictions(spark: SparkSession, data_dir: str, spec: ModelSpec,
-                         store_key: int | None = None) -> tuple:
-    """Fit each store on its first 80% of days; return (split series, models, calendar)."""
-    series, cal = PL.store_series(spark, data_dir, store_key)
+def predicted_holdout(spark: SparkSession, series: DataFrame) -> DataFrame:
+    """Each store's last 20% of days with the predictions of a model fitted on the days before."""
     split = PL.training_rows(series, KEYS).checkpoint(eager=True)
-    train = split.where(F.col("is_train"))
-    models = PL.fit_and_write(spark, train, KEYS, spec)
-    return split, models, cal
+    models = PL.fit_and_write(spark, split.where(F.col("is_train")), KEYS, SPEC)
+    test = split.where(~F.col("is_train")).select("store_key", "ds", "y", "holidays", "is_holiday")
+    return score(models, test, KEYS, SPEC)
 
 
 def store_forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out days of each store beside the prediction for the same date."""
-    split, models, _cal = _holdout_predictions(spark, data_dir, SPEC)
-    test = split.where(~F.col("is_train")).select("store_key", "ds", "y", "holidays", "is_holiday")
-    scored = score(models, test, KEYS, SPEC)
-    return scored.select("store_key", "ds", "y", "yhat",
-                         abs_pct_error("y", "yhat").alias("ape"))
+    series, _cal = PL.store_series(spark, data_dir)
+    return predicted_holdout(spark, series).select(
+        "store_key", "ds", "y", "yhat", abs_pct_error("y", "yhat").alias("ape"))
 
 
-def store_forecast_metrics(spark: SparkSession, data_dir: str, store_key: int | None = None) -> DataFrame:
+def store_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAPE and MdAPE of each store's holdout forecast, with its total sales."""
-    split, models, _cal = _holdout_predictions(spark, data_dir, SPEC, store_key)
-    test = split.where(~F.col("is_train")).select("store_key", "ds", "y", "holidays", "is_holiday")
-    scored = score(models, test, KEYS, SPEC)
-    m = error_metrics(scored, KEYS, zeros="skip").select(
+    sums = SA.sales_per_day(inputs.sales_rows(spark, data_dir)).checkpoint(eager=True)
+    series, _cal = PL.store_series_from(sums)
+    m = error_metrics(predicted_holdout(spark, series), KEYS, zeros="skip").select(
         "store_key", F.col("n_pairs").alias("n_test"), "n_scored", "mape", "mdape")
-    totals = SA.store_totals(inputs.sales_rows(spark, data_dir, store_key)).select("store_key", "total_sales")
+    totals = SA.store_totals(sums).select("store_key", "total_sales")
     out = SA.label_stores(m.join(totals, "store_key", "left"), inputs.store_master(spark, data_dir))
     return out.select("store_key", "store_label", "n_test", "n_scored", "mape", "mdape",
                       "total_sales")
