@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from storecast.llm import toxicity
+from storecast.llm.queries import document_toxicity
 from storecast.llm.toxicity import feature_places
 
 WORDS = [a + b for a in ("ba", "do", "ki", "lu", "me", "ro") for b in ("na", "ti", "so", "ve", "ga", "ré")]
@@ -70,3 +73,19 @@ def test_hashes_don_t_depend_on_place_or_length_of_the_text():
     # Three words give three words, two neighbours and one pair with a gap.
     assert len(np.unique(feature_places("one two three"))) == 6
     assert set(feature_places("one two three").tolist()) != set(feature_places("three two one").tolist())
+
+
+def test_report_learns_nothing_from_held_out_labels(spark, tables, tmp_path):
+    documents, labels = tables
+    held_out = {i for i in [*range(1200), 5000] if zlib.crc32(str(i).encode()) % 4 == 2}
+    found = []
+    for name, label in (("right", "toxic"), ("wrong", "1 - toxic")):
+        folder = tmp_path / name
+        documents.write.parquet(f"{folder}/documents.parquet")
+        changed = F.when(F.col("doc_id").isin(held_out), F.expr(label)).otherwise(F.col("toxic"))
+        labels.withColumn("toxic", changed).write.parquet(f"{folder}/labels.parquet")
+        found.append({r.doc_id: r for r in document_toxicity(spark, str(folder)).collect()})
+    rows = found[0]
+    assert len(rows) == 1201 and {i for i, r in rows.items() if r.held_out} == held_out
+    assert all(r.predicted == (r.score >= 0.3) and r.score == pytest.approx(found[1][i].score) for i, r in rows.items())
+    assert sum(rows[i].predicted == (i % 8 == 0 and i < 1200) for i in held_out) >= 0.97 * len(held_out)
