@@ -7,7 +7,10 @@ import re
 import pytest
 
 from storecast import session
+from storecast.plans.features import reports as features
 from storecast.plans.ingest.jobs import ingest_sales_feed
+from storecast.plans.promotions import reports as promotions
+from storecast.plans.sales import reports as sales
 from storecast.sources import read_pos_sales
 from tests.test_plans import plan_text
 
@@ -30,3 +33,13 @@ def test_partitions_follow_the_rows(spark):
 def test_ingest_writes_a_file_per_bounded_task(spark, odd_dir, tmp_path, n_tasks):
     ingest_sales_feed(spark, odd_dir, str(tmp_path))
     assert len(list((tmp_path / "sales").glob("*.parquet"))) > n_tasks / 2
+
+
+# Reports whose plan starts from the distinct tickets.
+REPORTS = [sales.store_series_extent]
+
+
+@pytest.mark.parametrize("report", REPORTS)
+def test_report_deals_tickets_to_bounded_tasks(spark, odd_dir, n_tasks, report):
+    plan = plan_text(report(spark, odd_dir))
+    assert re.search(rf"hashpartitioning\(line_id#\d+L?, {n_tasks}\), REPARTITION_BY_NUM", plan)
