@@ -36,7 +36,8 @@ def test_ingest_writes_a_file_per_bounded_task(spark, odd_dir, tmp_path, n_tasks
 
 
 # Reports whose plan starts from the distinct tickets.
-REPORTS = [sales.store_series_extent, promotions.active_store_promotions, sales.active_stores_per_day]
+REPORTS = [sales.store_series_extent, promotions.active_store_promotions, sales.active_stores_per_day,
+           features.forecast_date_frame]
 
 
 @pytest.mark.parametrize("report", REPORTS)
