@@ -37,7 +37,8 @@ def test_ingest_writes_a_file_per_bounded_task(spark, odd_dir, tmp_path, n_tasks
 
 # Reports whose plan starts from the distinct tickets.
 REPORTS = [sales.store_series_extent, promotions.active_store_promotions, sales.active_stores_per_day,
-           features.forecast_date_frame, features.holdout_alignment_as_coded, features.seasonality_choice]
+           features.forecast_date_frame, features.holdout_alignment_as_coded, features.seasonality_choice,
+           features.store_trend_features]
 
 
 @pytest.mark.parametrize("report", REPORTS)
