@@ -15,7 +15,7 @@ from storecast.functions.dates import parse_business_date
 from storecast.functions.text import format_usd
 from storecast.operators import calendar, sales, series
 from storecast.plans import inputs
-from storecast.session import shuffle_partitions, sized_broadcast
+from storecast.session import sized_broadcast, sized_partitions
 from storecast.sources import read_pos_sales
 
 DEFAULT_STORE_KEY = 1007
@@ -134,7 +134,7 @@ def store_sales_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     order = ["store_key", "_undated", "business_date", "line_id"]
     keyed = rows.select("store_key", "line_id", "business_date", "net_sales_usd",
                         F.col("business_date").isNull().alias("_undated"))
-    ranged = (keyed.repartitionByRange(shuffle_partitions(spark), *order)
+    ranged = (keyed.repartitionByRange(sized_partitions(spark, read_pos_sales(spark, data_dir).count()), *order)
               .sortWithinPartitions(*order))
     indexed = ranged.select("*", F.spark_partition_id().alias("_pid"),
                             F.monotonically_increasing_id().alias("_mid")).checkpoint(eager=True)

@@ -45,3 +45,7 @@ REPORTS = [sales.store_series_extent, promotions.active_store_promotions, sales.
 def test_report_deals_tickets_to_bounded_tasks(spark, odd_dir, n_tasks, report):
     plan = plan_text(report(spark, odd_dir))
     assert re.search(rf"hashpartitioning\(line_id#\d+L?, {n_tasks}\), REPARTITION_BY_NUM", plan)
+
+
+def test_timeline_is_ranked_by_bounded_tasks(spark, odd_dir, n_tasks):
+    assert sales.store_sales_timeline(spark, odd_dir).rdd.getNumPartitions() > n_tasks / 2
