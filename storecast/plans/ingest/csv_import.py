@@ -22,7 +22,7 @@ from storecast.operators.promotions import typed_promotions
 from storecast.operators.sales import accepted_sales, current_store_records
 from storecast.operators.tables import write_and_read_snapshot, write_snapshot
 from storecast.plans import inputs
-from storecast.session import scratch_path
+from storecast.session import scratch_path, sized_partitions
 from storecast.sources import read_pos_sales, read_table
 from storecast.sources.csv import PROMOTION_CSV_COLUMNS, SALES_CSV_COLUMNS, STORE_CSV_COLUMNS, typed_lines
 
@@ -30,13 +30,16 @@ FILES = {"sales": ("sales_csv", SALES_CSV_COLUMNS), "stores": ("store_csv", STOR
          "promotions": ("promotions_csv", PROMOTION_CSV_COLUMNS)}
 
 
-def row_differences(files: DataFrame, extract: DataFrame) -> DataFrame:
+def row_differences(files: DataFrame, extract: DataFrame, n_rows: int) -> DataFrame:
     """Rows that two tables of the same columns don't have equally often, nulls being equal.
 
-    Both are counted in one aggregation, so neither is joined or sorted.
+    Both are counted in one aggregation, so neither is joined or sorted.  Most rows
+    differ from each other, so they are dealt out first, into partitions sized for the
+    ``n_rows`` rows that both have at most.
     """
     sides = files.withColumn("_csv", F.lit(1)).unionByName(extract.withColumn("_csv", F.lit(0)))
-    return sides.groupBy(*files.columns).agg(
+    dealt = sides.repartition(sized_partitions(files.sparkSession, n_rows), *files.columns)
+    return dealt.groupBy(*files.columns).agg(
         F.sum("_csv").alias("csv_rows"), F.sum(1 - F.col("_csv")).alias("extract_rows")).where("csv_rows != extract_rows")
 
 
@@ -58,13 +61,16 @@ def import_files(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     written = {name: write_and_read_snapshot(spark, df, f"{out_dir}/{name}") for name, df in typed.items()}
 
     sales_columns = list(SALES_CSV_COLUMNS.values())
+    raw = {"sales": read_pos_sales(spark, data_dir), "stores": inputs.store_master(spark, data_dir),
+           "promotions": inputs.promo_periods(spark, data_dir)}
     compared = {
-        "sales": (written["sales"].select(sales_columns), accepted_sales(read_pos_sales(spark, data_dir)).select(sales_columns)),
-        "stores": (written["stores"], current_store_records(inputs.store_master(spark, data_dir)).select("store_key", "store_name")),
-        "promotions": (written["promotions"], typed_promotions(inputs.promo_periods(spark, data_dir))),
+        "sales": (written["sales"].select(sales_columns), accepted_sales(raw["sales"]).select(sales_columns)),
+        "stores": (written["stores"], current_store_records(raw["stores"]).select("store_key", "store_name")),
+        "promotions": (written["promotions"], typed_promotions(raw["promotions"])),
     }
     for name, sides in compared.items():
-        write_snapshot(spark, row_differences(*sides), f"{out_dir}/{name}_differences")
+        n_rows = written[name].count() + raw[name].count()
+        write_snapshot(spark, row_differences(*sides, n_rows), f"{out_dir}/{name}_differences")
     return written
 
 

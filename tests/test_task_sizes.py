@@ -8,6 +8,7 @@ import pytest
 
 from storecast import session
 from storecast.plans.features import reports as features
+from storecast.plans.ingest.csv_import import row_differences
 from storecast.plans.ingest.jobs import ingest_sales_feed
 from storecast.plans.promotions import reports as promotions
 from storecast.plans.sales import reports as sales
@@ -49,3 +50,10 @@ def test_report_deals_tickets_to_bounded_tasks(spark, odd_dir, n_tasks, report):
 
 def test_timeline_is_ranked_by_bounded_tasks(spark, odd_dir, n_tasks):
     assert sales.store_sales_timeline(spark, odd_dir).rdd.getNumPartitions() > n_tasks / 2
+
+
+def test_differences_are_counted_by_bounded_tasks(spark, n_tasks):
+    rows = spark.range(5).selectExpr("id", "id % 2 AS odd")
+    found = row_differences(rows, rows.where("id > 0"), 20 * n_tasks)
+    assert f", {n_tasks}), REPARTITION_BY_NUM" in plan_text(found)
+    assert [tuple(r) for r in found.collect()] == [(0, 0, 1, 0)]
