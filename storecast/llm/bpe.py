@@ -19,20 +19,24 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
 from storecast.llm.text_columns import TEXTS_AT_ONCE, over_texts
 
-# Words whose ids a task remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 250_000
+# Words and chunks whose ids a Python worker remembers; beyond it the memory starts anew.
+REMEMBERED_WORDS = 500_000
+# Longer words are merged step by step at once.
+LONGEST_PROPOSED = 100
+# Private-use characters from here on stand for a word's last symbol.
+LAST_SYMBOLS = 0xE000
 NEVER = np.int64(1 << 40)
 # Characters besides these take the tokenizer library's own normalizer and
 # splitter.  These are unchanged by Unicode composition, have had one class in
@@ -52,7 +56,8 @@ class MergeTable:
     """The merges of a vocabulary as arrays, for checking many token pairs at once."""
 
     def __init__(self, vocab: dict[str, int], merges: list, joined=lambda a, b: a + b):
-        size = max(vocab.values()) + 1
+        self.no_token = max(vocab.values()) + 1
+        size = self.no_token + 1
         self.left, self.right = np.full(size, -1, np.int64), np.full(size, -1, np.int64)
         self.made_at = np.full(size, -1, np.int64)
         pairs = np.array([(vocab[a], vocab[b], vocab[joined(a, b)]) for a, b in merges], np.int64).reshape(-1, 3)
@@ -65,6 +70,7 @@ class MergeTable:
         in_order = (len(np.unique(pairs[:, 2])) == len(pairs)
                     and bool((np.maximum(self.made_at[pairs[:, 0]], self.made_at[pairs[:, 1]]) < ranks).all()))
         self.arises = np.full(size, in_order)
+        self.arises[self.no_token] = False
         if in_order:
             own = self.compatible(pairs[:, 0], pairs[:, 1], ends_joined=True)
             for (a, b, c), fine in zip(pairs.tolist(), own.tolist(), strict=True):
@@ -108,56 +114,64 @@ class MergeTable:
 
 
 class WordEncoder:
-    """Token ids of words, learnt in batches and remembered.
+    """Token ids of many words at once, under one tokenizer file's vocabulary.
 
-    ``merge`` merges one word exactly.
+    The ``tokenizers`` library looks up the longest entries for all words in one
+    call, and merges those whose proposal fails in another.
     """
 
-    def __init__(self, vocab: dict[str, int], merges: list, end: str, merge: Callable[[str], list]):
-        self.vocab, self.end, self.merge = vocab, end, merge
-        self.table = MergeTable(vocab, merges)
-        self.longest = max(map(len, vocab))
-        self.symbols = byte_symbols()
-        self.known: dict[str, bytes] = {}
-        self.checked = self.repaired = 0
-
-    def learn(self, words: set[str]) -> None:
-        """Make sure that ``known`` holds the ids of ``words``, as little-endian 32-bit integers."""
-        if len(self.known) + len(words) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        if not new:
-            return
-        spelt = ["".join(map(self.symbols.__getitem__, w.encode())) for w in new]
-        proposed = [self.propose(s) for s in spelt]
-        sizes = np.fromiter(map(len, proposed), np.int64, len(new))
-        flat = np.fromiter((t for p in proposed for t in p), np.int64, int(sizes.sum()))
-        word_of = np.repeat(np.arange(len(new)), sizes)
+    def __init__(self, model: dict, library):
+        from tokenizers.models import WordPiece
+
+        vocab, end = model["vocab"], model["end_of_word_suffix"]
+        self.table = MergeTable(vocab, model["merges"])
+        # A word's last symbol is written apart from the others, so that only entries for a word's end take it.
+        self.last = {c: chr(LAST_SYMBOLS + ord(c)) for c in byte_symbols()}
+        last = {t: i for t, i in vocab.items() if t.endswith(end) and t != end}
+        entries = vocab | {t[:-len(end) - 1] + self.last[t[-len(end) - 1]]: i for t, i in last.items()}
+        nothing = chr(LAST_SYMBOLS)
+        self.greedy = words_apart(WordPiece(entries | {nothing: self.table.no_token}, unk_token=nothing,
+                                            max_input_chars_per_word=LONGEST_PROPOSED, continuing_subword_prefix=""))
+        self.exact = words_apart(library.model)
+        self.is_last = np.zeros(self.table.no_token + 1, bool)
+        self.is_last[[*last.values(), self.table.no_token]] = True
+        self.symbol_of = dict(enumerate(byte_symbols())) | {ord(" "): " "}
+
+    def __call__(self, words: list[str]) -> Iterator[bytes]:
+        """Each word's ids as little-endian 32-bit integers; no word is empty or has a space."""
+        if not words:
+            return iter(())
+        spelt = " ".join(words).encode().decode("latin-1").translate(self.symbol_of).split(" ")
+        flat, word_of = self.ids_of(self.greedy, [s[:-1] + self.last[s[-1]] for s in spelt])
         inside = np.flatnonzero(word_of[:-1] == word_of[1:])
-        fine = np.ones(len(new), bool)
+        fine = np.ones(len(words), bool)
         fine[word_of[~self.table.arises[flat]]] = False
         pairs, which = np.unique(flat[inside] << 32 | flat[inside + 1], return_inverse=True)
         agree = self.table.compatible(pairs >> 32, pairs & 0xFFFFFFFF)
         fine[word_of[inside[~agree[which]]]] = False
-        self.checked += len(new)
-        self.repaired += int((~fine).sum())
-        for word, s, tokens, ok in zip(new, spelt, proposed, fine.tolist(), strict=True):
-            self.known[word] = array("i", tokens if ok else [t.id for t in self.merge(s)]).tobytes()
-
-    def propose(self, spelt: str) -> list[int]:
-        """The longest vocabulary entry from each position on, left to right."""
-        vocab, whole, tokens, i = self.vocab, spelt + self.end, [], 0
-        n, suffix = len(spelt), len(self.end)
-        while i < n:
-            if n - i <= self.longest and (t := vocab.get(whole[i:])) is not None:
-                tokens.append(t)
-                break
-            j = min(n - (suffix > 0), i + self.longest)
-            while j > i and (t := vocab.get(spelt[i:j])) is None:
-                j -= 1
-            tokens.append(t)
-            i = j
-        return tokens
+        failed = np.flatnonzero(~fine)
+        merged, merged_of = self.ids_of(self.exact, [spelt[i] for i in failed.tolist()])
+        ids = np.concatenate([flat[fine[word_of]], merged])
+        owner = np.concatenate([word_of[fine[word_of]], failed[merged_of]])
+        found = ids[np.argsort(owner, kind="stable")].astype("<i4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(owner, minlength=len(words)))).tolist()
+        return (found[start:end] for start, end in zip([0, *ends], ends, strict=False))
+
+    def ids_of(self, tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All words' ids one after another, and the position of each id's word."""
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int64)
+        is_last = self.is_last[ids]
+        return ids, np.cumsum(is_last) - is_last
+
+
+def words_apart(model):
+    """The library's tokenizer for words between spaces, under one of its models."""
+    from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import WhitespaceSplit
+
+    tokenizer = Tokenizer(model)
+    tokenizer.pre_tokenizer = WhitespaceSplit()
+    return tokenizer
 
 
 class TextEncoder:
@@ -168,31 +182,29 @@ class TextEncoder:
 
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        model = spec["model"]
         self.library = Tokenizer.from_file(path)
-        self.words = WordEncoder(model["vocab"], model["merges"], model["end_of_word_suffix"] or "",
-                                 self.library.model.tokenize)
+        self.encode_words = WordEncoder(spec["model"], self.library)
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.added = {t["content"]: np.array([t["id"]], "<i4").tobytes() for t in spec["added_tokens"]}
         self.at_added = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")")
         self.known: dict[str, bytes] = {}
-        self.byte_of = {c: b for b, c in enumerate(self.words.symbols)}
+        self.byte_of = {c: b for b, c in enumerate(byte_symbols())}
 
     def words_of(self, text: str) -> list[str]:
         """The words of a text without added tokens, as the library cuts and spells them."""
         pieces = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
         return [bytes(map(self.byte_of.__getitem__, p)).decode() for p, _ in pieces]
 
-    def learn(self, chunks: set[str]) -> None:
-        """Make sure that ``known`` holds the ids of ``chunks``, pieces of text between white space."""
-        if len(self.known) + len(chunks) > REMEMBERED_WORDS:
+    def learn(self, chunks: set[str], words: set[str]) -> None:
+        """Make sure that ``known`` holds the ids of ``words`` and of ``chunks``, lower-case text between white space."""
+        if len(self.known) + len(chunks) + len(words) > REMEMBERED_WORDS:
             self.known.clear()
-        new = [c for c in chunks if c not in self.known]
-        words = [self.split.findall(c.lower()) for c in new]
-        self.words.learn({w for found in words for w in found})
-        ids = self.words.known
-        for c, found in zip(new, words, strict=True):
-            self.known[c] = ids[found[0]] if len(found) == 1 else b"".join(map(ids.__getitem__, found))
+        new = [*chunks.difference(self.known)]
+        cut = [*map(self.split.findall, new)]
+        missing = [*words.union(*cut).difference(self.known)]
+        self.known.update(zip(missing, self.encode_words(missing), strict=True))
+        self.known.update((c, b"".join(map(self.known.__getitem__, found)))
+                          for c, found in zip(new, cut, strict=True) if len(found) != 1)
 
     def __call__(self, texts: list[str | None]) -> pa.Array:
         # A part is an added token's ids, words cut by the library, or chunks between white space.
@@ -203,21 +215,27 @@ class TextEncoder:
                 if p in self.added:
                     parts.append(self.added[p])
                 else:
-                    parts.append(p.split() if SETTLED.search(p) is None else tuple(self.words_of(p)))
+                    parts.append(p.lower().split() if SETTLED.search(p) is None else tuple(self.words_of(p)))
             docs.append(parts)
-        self.learn({c for parts in docs for p in parts if isinstance(p, list) for c in p})
-        self.words.learn({w for parts in docs for p in parts if isinstance(p, tuple) for w in p})
-        ids = [b"".join([p if isinstance(p, bytes) else b"".join(map(
-            (self.known if isinstance(p, list) else self.words.known).__getitem__, p)) for p in parts]) for parts in docs]
+        self.learn({c for parts in docs for p in parts if isinstance(p, list) for c in p},
+                   {w for parts in docs for p in parts if isinstance(p, tuple) for w in p})
+        ids = [b"".join([p if isinstance(p, bytes) else b"".join(map(self.known.__getitem__, p)) for p in parts])
+               for parts in docs]
         offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype("<i4")
         return pa.ListArray.from_arrays(
             pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<i4")),
             mask=pa.array([t is None for t in texts], pa.bool_()))
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker, so that they share what it has learnt."""
+    return TextEncoder(path)
+
+
 def encode(text: Column | str, tokenizer: str) -> Column:
     """Token ids (array<int>) of a text column, under the tokenizer file at ``tokenizer``."""
-    return over_texts(partial(TextEncoder, tokenizer), "array<int>", pa.list_(pa.int32()))(text)
+    return over_texts(partial(worker_encoder, tokenizer), "array<int>", pa.list_(pa.int32()))(text)
 
 
 def decode(ids: Column | str, tokenizer: str) -> Column:
@@ -230,10 +248,13 @@ def decode(ids: Column | str, tokenizer: str) -> Column:
         with open(tokenizer, encoding="utf-8") as f:
             spec = json.load(f)
         token = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
-        table = [token.get(i, "") for i in range(max(token) + 1)]
+        table = pa.array([token.get(i, "") for i in range(max(token) + 1)])
         for batch in batches:
             for start in range(0, len(batch), TEXTS_AT_ONCE):
-                yield pa.array([None if not x.is_valid else " ".join(map(table.__getitem__, x.values.to_pylist()))
-                                for x in batch.slice(start, TEXTS_AT_ONCE)], pa.string())
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                ends = np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False))
+                tokens = pa.LargeListArray.from_arrays(
+                    pa.array(np.concatenate([[0], ends]), pa.int64()), table.take(part.flatten()), mask=part.is_null())
+                yield pc.binary_join(tokens, " ").cast(pa.string())
 
     return run(ids)
