@@ -29,12 +29,21 @@ from storecast.plans.forecasts import pipeline as PL
 from storecast.plans.forecasts.stores import KEYS as STORE_KEYS, SPEC
 from storecast.plans.ingest.jobs import load_sales_batch, merge_store_records
 from storecast.operators.tables import read_snapshot, write_and_read_snapshot, write_snapshot
-from storecast.session import scratch_path
+from storecast.session import scratch_path, sized_partitions
 from storecast.sources import read_pos_sales, read_promo_periods, read_store_master
 
 OVERALL_KEYS = [PL.OVERALL_KEY]
 
 
+def summed_table(spark: SparkSession, path: str) -> DataFrame:
+    """The sales table at ``path`` added up per store and date, so that later steps need not read its tickets.
+
+    A task keeps the sums of all store-days that it meets, so each gets a bounded number of tickets.
+    """
+    tickets = spark.read.parquet(path)
+    return SA.sales_per_day(tickets.repartition(sized_partitions(spark, tickets.count()), "line_id"))
+
+
 def refresh(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Run every step; returns the written table paths by name."""
     paths = {name: f"{out_dir}/{name}" for name in (
@@ -45,7 +54,7 @@ def refresh(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     load_sales_batch(spark, read_pos_sales(spark, data_dir), paths["sales"], paths["quarantine"])
     stores = merge_store_records(spark, read_store_master(spark, data_dir), paths["stores"])
     write_snapshot(spark, typed_promotions(read_promo_periods(spark, data_dir)), paths["promotions"])
-    sales = spark.read.parquet(paths["sales"])
+    sales = summed_table(spark, paths["sales"]).checkpoint(eager=True)
 
     series, cal = PL.store_series_from(sales)
     models = PL.fit_and_write(spark, series, STORE_KEYS, SPEC, paths["store_models"])

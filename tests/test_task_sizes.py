@@ -8,6 +8,7 @@ import pytest
 
 from storecast import session
 from storecast.plans.features import reports as features
+from storecast.plans.forecasts.nightly import summed_table
 from storecast.plans.ingest.csv_import import row_differences
 from storecast.plans.ingest.jobs import ingest_sales_feed
 from storecast.plans.promotions import reports as promotions
@@ -48,6 +49,15 @@ def test_report_deals_tickets_to_bounded_tasks(spark, odd_dir, n_tasks, report):
     assert re.search(rf"hashpartitioning\(line_id#\d+L?, {n_tasks}\), REPARTITION_BY_NUM", plan)
 
 
+def test_nightly_sums_are_kept_by_bounded_tasks(spark, tmp_path, n_tasks):
+    path = str(tmp_path / "sales")
+    spark.range(20 * n_tasks).selectExpr("id AS line_id", "id % 3 AS store_key", "DATE'2023-03-01' AS business_date",
+                                         "CAST(2 AS DECIMAL(18, 4)) AS net_sales_usd").write.parquet(path)
+    sums = summed_table(spark, path)
+    assert re.search(rf"hashpartitioning\(line_id#\d+L?, {n_tasks}\), REPARTITION_BY_NUM", plan_text(sums))
+    assert sum(r.net_sales_usd for r in sums.collect()) == 40 * n_tasks
+
+
 def test_timeline_is_ranked_by_bounded_tasks(spark, odd_dir, n_tasks):
     assert sales.store_sales_timeline(spark, odd_dir).rdd.getNumPartitions() > n_tasks / 2
 
