@@ -1,8 +1,9 @@
 """Writing result tables so that a rerun or a restart never loses or repeats rows.
 
 Fact tables grow by merging batches keyed by an id: ids already present are
-found with a broadcast of the (small) batch's ids probing one column of the
-table, so the table itself is never shuffled, and only new rows are appended.
+found with a broadcast of a small batch's ids probing one column of the table,
+so the table itself is not shuffled, and only new rows are appended.  A batch
+too large for that is compared with the probed ids directly.
 The probe reads only the parts of the table whose ids lie where the batch's do:
 the batch's ids are covered by a few ranges, which Parquet compares with the
 bounds it keeps of each row group.  So a batch of new tickets with some re-sent
@@ -24,7 +25,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storecast.session import sized_broadcast
+from storecast.session import BROADCAST_MAX_ROWS
 
 
 def _fs(spark: SparkSession, path: str):
@@ -41,17 +42,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_new_ids(spark: SparkSession, batch: DataFrame, path: str, key: str,
-                  partition_by: list[str] | None = None) -> None:
+                  partition_by: list[str] | None = None, ids: DataFrame | None = None) -> None:
     """Append the rows of ``batch`` whose ``key`` is not in the table at ``path`` yet.
 
     ``batch`` must hold one row per key, a whole number.  It is computed once and
-    kept in the checkpoint folder while it is compared.  The table is Parquet,
+    kept in the checkpoint folder while it is compared, unless ``ids`` gives its
+    keys (repeated ones too) from rows that are kept already.  The table is Parquet,
     optionally partitioned, and is created on first use.
     """
     if _has_files(spark, path):
-        batch = batch.checkpoint(eager=True)
-        present = present_ids(spark.read.parquet(path), batch.select(key), key)
-        batch = batch.join(present, key, "left_anti")
+        if ids is None:
+            batch = batch.checkpoint(eager=True)
+            ids = batch.select(key)
+        batch = batch.join(present_ids(spark.read.parquet(path), ids, key), key, "left_anti")
     writer = batch.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -62,27 +65,40 @@ def merge_new_ids(spark: SparkSession, batch: DataFrame, path: str, key: str,
 ID_RANGES = 32
 
 
-def id_ranges(ids: DataFrame, key: str) -> list[tuple[int, int]]:
-    """Up to ``ID_RANGES`` ascending ranges that hold every id, apart from each other at the widest gaps.
+def _stretches(ids: DataFrame, key: str) -> list[tuple[int, int, int]]:
+    """Least id, greatest id and number of ids in each of ``ID_RANGES`` squared equal stretches that has any, ascending.
 
-    Ids are first counted into ``ID_RANGES`` squared equal stretches between the
-    least and the greatest, so the driver gets a bounded number of rows.
+    So the driver gets a bounded number of rows.
     """
     least, greatest = ids.agg(F.min(key), F.max(key)).first()
     if least is None:
         return []
     width = (greatest - least) // ID_RANGES ** 2 + 1
-    stretches = ids.groupBy(F.floor((F.col(key) - least) / width)).agg(F.min(key), F.max(key))
-    spans = sorted((low, high) for _, low, high in stretches.collect())
+    stretches = ids.groupBy(F.floor((F.col(key) - least) / width)).agg(F.min(key), F.max(key), F.count(key))
+    return sorted((low, high, n) for _, low, high, n in stretches.collect())
+
+
+def _ranges(spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
     gaps = sorted(range(1, len(spans)), key=lambda i: spans[i - 1][1] - spans[i][0])[:ID_RANGES - 1]
-    bounds = [0, *sorted(gaps), len(spans)]
+    bounds = [0, *sorted(gaps), len(spans)] if spans else []
     return [(spans[a][0], spans[b - 1][1]) for a, b in zip(bounds, bounds[1:])]
 
 
+def id_ranges(ids: DataFrame, key: str) -> list[tuple[int, int]]:
+    """Up to ``ID_RANGES`` ascending ranges that hold every id, apart from each other at the widest gaps."""
+    return _ranges(_stretches(ids, key))
+
+
 def present_ids(table: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """Those of ``ids`` that ``table`` holds, from a scan bounded by the ids' ranges."""
-    near = reduce(or_, (F.col(key).between(low, high) for low, high in id_ranges(ids, key)), F.lit(False))
-    return table.where(near).select(key).join(sized_broadcast(ids), key, "left_semi")
+    """The ids of ``table`` in the ranges of ``ids``, so all that both have.
+
+    Few ``ids`` are sent to the scan, which then gives no others.
+    """
+    spans = _stretches(ids, key)
+    near = reduce(or_, (F.col(key).between(low, high) for low, high in _ranges(spans)), F.lit(False))
+    found = table.where(near).select(key)
+    few = sum(n for _, _, n in spans) <= BROADCAST_MAX_ROWS
+    return found.join(F.broadcast(ids), key, "left_semi") if few else found
 
 
 def _has_files(spark: SparkSession, path: str) -> bool:

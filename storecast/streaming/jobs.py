@@ -28,7 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -191,16 +191,19 @@ def start_sales_ingest(spark: SparkSession, landing: str, table_path: str,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each micro-batch's new tickets to the typed table or the quarantine."""
     def merge(batch: DataFrame, batch_id: int) -> None:
+        # Kept with their parsed dates, the tickets are read once for both tables.
+        text = F.when(F.col("date_invalid"), F.col("date_text")).alias("date_text")
+        kept = batch.select("line_id", "ds", "store_key", "net_sales_usd", "loaded_at", "date_invalid", text).checkpoint()
+
         # Copies are identical rows, so each side is filtered first and then
         # de-duplicated on its own columns only.
-        accepted = batch.where(~F.col("date_invalid")).select(
-            "line_id", F.col("ds").alias("business_date"), "store_key", "net_sales_usd",
-            "loaded_at").dropDuplicates(["line_id"])
-        rejected = batch.where(F.col("date_invalid")).select(
-            "line_id", F.col("date_text").alias("business_date"), "store_key",
-            "net_sales_usd", "loaded_at").dropDuplicates(["line_id"])
-        merge_new_ids(spark, accepted, table_path, "line_id")
-        merge_new_ids(spark, rejected, quarantine_path, "line_id")
+        def side(belongs: Column, date: str) -> DataFrame:
+            return kept.where(belongs).select("line_id", F.col(date).alias("business_date"), "store_key",
+                                              "net_sales_usd", "loaded_at")
+
+        accepted, rejected = side(~F.col("date_invalid"), "ds"), side(F.col("date_invalid"), "date_text")
+        merge_new_ids(spark, accepted.dropDuplicates(["line_id"]), table_path, "line_id", ids=accepted.select("line_id"))
+        merge_new_ids(spark, rejected.dropDuplicates(["line_id"]), quarantine_path, "line_id")
 
     stream = _typed(read_sales_stream(spark, landing, max_files_per_trigger))
     writer = (stream.writeStream

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 
+from storecast.operators import tables
 from storecast.operators.tables import ID_RANGES, id_ranges, merge_new_ids, present_ids, read_snapshot
 from storecast.plans.ingest.jobs import load_sales_batch, merge_store_records
 from tests.tables import POS_SALES, STORE_MASTER, sale, store
@@ -41,6 +42,14 @@ def test_ranges_hold_every_id_and_little_else(spark):
     assert id_ranges(spark.range(0), "id") == [] and id_ranges(spark.range(7, 8), "id") == [(7, 7)]
 
 
+def test_large_batches_merge_once_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_MAX_ROWS", 2)
+    path = str(tmp_path / "table")
+    merge_new_ids(spark, spark.range(0, 100, 2), path, "id")
+    merge_new_ids(spark, spark.range(50, 150), path, "id")
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [*range(0, 50, 2), *range(50, 150)]
+
+
 def test_merge_reads_only_files_with_ids_near_the_batch(spark, tmp_path):
     path = str(tmp_path / "table")
     for start in range(0, 50_000, 10_000):

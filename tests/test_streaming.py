@@ -62,6 +62,17 @@ def test_ingest_stream_quarantines_and_merges_once(spark, tmp_path):
     assert [r.business_date for r in spark.read.parquet(quarantine).collect()] == ["TBD"]
 
 
+def test_ingest_reads_landed_tickets_once(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in ("in", "sales", "q", "ckpt")]
+    for name, rows in (("b1.parquet", [sale(1, "2023-03-01", 7, 10), sale(2, "TBD", 7, 5)]),
+                       ("b2.parquet", [sale(2, "TBD", 7, 5), sale(3, "2023-03-01", 7, 10), sale(4, "n/a", 7, 5)])):
+        land(paths[0], name, rows)
+        query = jobs.start_sales_ingest(spark, *paths)
+        query.awaitTermination()
+        assert sum(p["numInputRows"] for p in query.recentProgress) == len(rows)
+    assert sorted(r.line_id for r in spark.read.parquet(paths[2]).collect()) == [2, 4]
+
+
 def test_compacted_log_gives_the_same_current_result(spark, tmp_path):
     out, compacted = str(tmp_path / "out"), str(tmp_path / "compacted")
     land(f"{tmp_path}/in", "b1.parquet", [sale(1, "2023-03-01", 7, 10), sale(2, "2023-03-02", 8, 4)])
